@@ -96,7 +96,11 @@ def repair_release_label(label, release_year) -> Column:
     without_suffix = F.regexp_replace(lab, WHITESPACE_CLASS + r"*\([^()]*\)$", "")
     year = clean_text(release_year)
     with_year = F.when(year.rlike(r"^[0-9]{4}$"), F.concat(lab, F.lit(", "), year))
-    candidates = [lab, without_suffix, with_year]
-    parsed = [parse_date(x) for x in candidates]
-    chosen = F.coalesce(*[F.when(p.isNotNull(), x) for p, x in zip(parsed, candidates)], lab)
-    return F.struct(chosen.alias("repaired_label"), F.coalesce(*parsed).alias("full_date"))
+    # One parse expression applied to each candidate keeps the generated
+    # code small; nulls (no year to append) simply fail to parse.
+    candidates = F.array(lab, without_suffix, with_year)
+    parsed = F.transform(candidates, lambda x: F.struct(x.alias("label"), parse_date(x).alias("date")))
+    hits = F.filter(parsed, lambda p: p["date"].isNotNull())
+    first = F.get(hits, 0)
+    return F.struct(F.coalesce(first["label"], lab).alias("repaired_label"),
+                    first["date"].alias("full_date"))
