@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.sketches import approx_distinct, heavy_hitters
 from marquee.functions import clean_text
-from marquee.plans import cleaning, raw, reports
+from marquee.plans import cleaning, incremental, raw, reports
 from marquee.plans import star as star_plan
 from marquee.plans.flat import load_flat_table, sample_movie_titles as sample_titles
 from marquee.plans.quality import quality_report as evaluate_rules
@@ -320,3 +320,32 @@ def median_return_by_genre(spark, data_dir):
 
 def approx_gross_quantiles(spark, data_dir):
     return reports.approx_gross_quantiles(movie_star(spark, data_dir))
+
+
+# ------------------------------------------------------------- the movie feed
+
+def movie_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "movie_feed")
+
+
+def _fresh_movie_warehouse(spark, data_dir, name) -> Warehouse:
+    wh = Warehouse(spark, work_dir(spark, name))
+    load_star(wh, movie_rows(spark, data_dir), "initial")
+    return wh
+
+
+def append_feed_to_star(spark, data_dir):
+    """Load movie_rows, then every feed batch in order; returns the final facts."""
+    wh = _fresh_movie_warehouse(spark, data_dir, "append")
+    return incremental.append_feed_batches(wh, movie_feed(spark, data_dir))["fact_movies"]
+
+
+def upsert_movie_facts(spark, data_dir):
+    """Load movie_rows, then merge the whole feed by natural key; returns the facts."""
+    wh = _fresh_movie_warehouse(spark, data_dir, "upsert")
+    return incremental.upsert_feed(wh, movie_feed(spark, data_dir), "feed-upsert")["fact_movies"]
+
+
+def new_dimension_members(spark, data_dir):
+    """Dimension members the feed would add to the star loaded from movie_rows."""
+    return incremental.new_dimension_members(movie_star(spark, data_dir), movie_feed(spark, data_dir))

@@ -49,10 +49,20 @@ def extend_dimensions(existing: dict[str, DataFrame], rows: DataFrame,
     with every existing dimension at once, and numbered per table above
     that table's current maximum id; existing ids never change.
     """
-    pairs = [F.struct(F.lit(t).alias("dim"), clean_text(c).alias("name"))
+    members = dimension_member_pairs(rows, specs).distinct()
+    return number_new_members(existing, members, specs)
+
+
+def dimension_member_pairs(rows: DataFrame, specs, extra=()) -> DataFrame:
+    """(dim, name, *extra) for every non-null cleaned member value of every row."""
+    pairs = [F.struct(F.lit(t).alias("dim"), clean_text(c).alias("name"), *[F.col(e) for e in extra])
              for t, _, _, cols in specs for c in cols]
-    members = (rows.select(F.explode(F.array(*pairs)).alias("m")).select("m.*")
-               .where(F.col("name").isNotNull()).distinct())
+    return (rows.select(F.explode(F.array(*pairs)).alias("m")).select("m.*")
+            .where(F.col("name").isNotNull()))
+
+
+def number_new_members(existing: dict[str, DataFrame], members: DataFrame, specs) -> DataFrame:
+    """Number the (dim, name, ...) members the dimensions lack, per dim above its max id."""
     known = None
     for t, key, name, _ in specs:
         part = existing[t].select(F.lit(t).alias("dim"), F.col(name).alias("name"),
@@ -62,7 +72,8 @@ def extend_dimensions(existing: dict[str, DataFrame], rows: DataFrame,
     fresh = (members.join(known.select("dim", "name"), ["dim", "name"], "left_anti")
              .join(starts, "dim", "left")
              .withColumn("__start", F.coalesce("__start", F.lit(0))))
-    return dense_ids(fresh, "name", "id", start="__start", group_cols=["dim"]).select("dim", "name", "id")
+    numbered = dense_ids(fresh, "name", "id", start="__start", group_cols=["dim"])
+    return numbered.drop("__start")
 
 
 def split_dimensions(members: DataFrame, specs) -> dict[str, DataFrame]:

@@ -69,7 +69,7 @@ def quantile_bounds(df: DataFrame, col: str, buckets: int) -> list[float]:
 
 def rank_by_order(df: DataFrame, order_col: str, rank_col: str, *,
                   group_cols: Sequence[str] = (), start=0, buckets: int | None = None,
-                  descending: bool = False) -> DataFrame:
+                  descending: bool = False, bounded_groups: bool = False) -> DataFrame:
     """Add ``rank_col`` = start + 1-based position of each row by a numeric key.
 
     Positions are counted within ``group_cols`` when given.  Ties get
@@ -92,7 +92,26 @@ def rank_by_order(df: DataFrame, order_col: str, rank_col: str, *,
     else:
         df2, bucket = df, F.lit(0.0)
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    return _number(df2, bucket, [order], rank_col, group_cols, start)
+    return _number(df2, bucket, [order], rank_col, group_cols, start, bounded_groups)
+
+
+def rank_by_two_keys(df: DataFrame, major_col: str, minor_col: str, rank_col: str, *,
+                     start=0) -> DataFrame:
+    """Rank rows by (major, minor), where the major key has few distinct values.
+
+    Rows are ranked by the minor key within each major value (bucketed, so a
+    large major group is spread over many tasks), then shifted by the number
+    of rows under smaller major values.  Suits delivery batches of a feed.
+    """
+    within = rank_by_order(df, minor_col, "__minor_rank", group_cols=[major_col],
+                           bounded_groups=True)
+    counts = df.groupBy(major_col).agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.orderBy(major_col).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(major_col, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__major_offset"))
+    start_col = F.col(start) if isinstance(start, str) else F.lit(int(start))
+    return (within.join(F.broadcast(offsets), major_col)
+            .withColumn(rank_col, (start_col + F.col("__major_offset") + F.col("__minor_rank")).cast("bigint"))
+            .drop("__minor_rank", "__major_offset"))
 
 
 def dense_ids(df: DataFrame, key_col: str, id_col: str, *, start=0,

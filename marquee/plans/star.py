@@ -67,12 +67,12 @@ def loader_rows(df: DataFrame) -> DataFrame:
     return add_missing_columns(renamed, LOADER_SCHEMA)
 
 
-def clean_loader_rows(rows: DataFrame, order_col: str) -> DataFrame:
+def clean_loader_rows(rows: DataFrame, order_col: str, keep=()) -> DataFrame:
     """Cleaned text columns plus the raw measures, keyed by ``order_col``."""
     r = loader_rows(rows)
     cleaned = {c: clean_text(c).alias(c) for c in _TEXT_LOADER_COLUMNS}
     measures = [F.col(c) for c in ("score", "votes", "budget", "gross", "runtime")]
-    return r.select(F.col(order_col), *cleaned.values(), *measures)
+    return r.select(F.col(order_col), *[F.col(k) for k in keep], *cleaned.values(), *measures)
 
 
 def persist_counted(df: DataFrame) -> DataFrame:
@@ -96,19 +96,16 @@ def new_dimension_rows(cleaned: DataFrame, existing: Star, order_col: str,
     return added
 
 
-def build_fact(cleaned: DataFrame, star: Star, order_col: str, start: int = 0) -> DataFrame:
-    """One fact per cleaned row: dimension keys looked up, measures parsed.
-
-    ``movie_id`` is ``start`` plus the row's rank by ``order_col``.
-    """
+def fact_values(cleaned: DataFrame, star: Star, keep=()) -> DataFrame:
+    """Fact columns (without movie_id) for cleaned rows: keys looked up, measures parsed."""
     name_of = {t: (k, n) for t, k, n, _ in TEXT_DIMENSIONS}
     name_of["dim_date"] = ("date_id", "release_label")
-    f = rank_by_order(cleaned, order_col, "movie_id", start=start)
+    f = cleaned
     for out, col, table in FACT_KEYS:
         key, name = name_of[table]
         f = lookup_key(f, star.small(table), col, name, key, out)
     return f.select(
-        "movie_id",
+        *[F.col(k) for k in keep],
         F.col("name").alias("movie_name"),
         *[out for out, _, _ in FACT_KEYS],
         to_float("score").alias("score"),
@@ -119,6 +116,15 @@ def build_fact(cleaned: DataFrame, star: Star, order_col: str, start: int = 0) -
     )
 
 
+FACT_VALUE_COLUMNS = tuple(STAR_SCHEMAS["fact_movies"].fieldNames()[1:])
+
+
+def build_fact(cleaned: DataFrame, star: Star, order_col: str, start: int = 0) -> DataFrame:
+    """One fact per cleaned row; ``movie_id`` is ``start`` plus the rank by ``order_col``."""
+    ranked = rank_by_order(cleaned, order_col, "movie_id", start=start)
+    return fact_values(ranked, star, keep=("movie_id",))
+
+
 def star_increment(rows: DataFrame, existing: Star, order_col: str = "src_row",
                    write_dimensions=None) -> dict[str, DataFrame]:
     """The rows one load adds to every table of ``existing``.

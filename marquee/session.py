@@ -69,3 +69,10 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
+def make_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty marker folder (a commit flag) without running a Spark job."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from marquee.plans.schema import DIMENSION_TABLES, STAR_SCHEMAS, STAR_TABLES
 from marquee.plans.star import Star, assert_star_valid, empty_star, load_summary, star_increment
-from marquee.session import list_folders, path_exists
+from marquee.session import list_folders, make_marker, path_exists
 
 _EMPTY_RUN = "empty"
 
@@ -58,26 +58,61 @@ class Warehouse:
 
         run_concurrently(create, absent)
 
+    def _markers(self) -> list[tuple[int, str, tuple[str, ...]]]:
+        """Committed runs in commit order: (sequence, run_id, tables it replaces)."""
+        found = []
+        for folder in list_folders(self.spark, f"{self.root}/_runs"):
+            seq, run_id, replaces = folder.split("__", 2)
+            found.append((int(seq), run_id, tuple(t for t in replaces.split("+") if t and t != "-")))
+        return sorted(found)
+
     def committed_runs(self) -> list[str]:
-        return [r for r in list_folders(self.spark, f"{self.root}/_runs")
-                if path_exists(self.spark, f"{self.root}/_runs/{r}/_SUCCESS")]
+        return [r for _, r, _ in self._markers()]
 
     def is_committed(self, run_id: str) -> bool:
-        return path_exists(self.spark, f"{self.root}/_runs/{run_id}/_SUCCESS")
-
-    def commit(self, run_id: str) -> None:
-        self.spark.createDataFrame([(run_id,)], "run string").coalesce(1).write.mode(
-            "overwrite").json(f"{self.root}/_runs/{run_id}")
+        return run_id in self.committed_runs()
+
+    def commit(self, run_id: str, replaces=()) -> None:
+        """Make a run visible; with ``replaces`` its rows supersede all earlier
+        rows of those tables (a new version of the table)."""
+        self.commit_in_order([run_id], replaces)
+
+    def commit_in_order(self, run_ids, replaces=()) -> None:
+        """Commit several runs, in the given order (already committed ones are skipped)."""
+        markers = self._markers()
+        done = {r for _, r, _ in markers}
+        seq = len(markers)
+        tag = "+".join(replaces) or "-"
+        for run_id in run_ids:
+            if run_id in done:
+                continue
+            seq += 1
+            make_marker(self.spark, f"{self.root}/_runs/{seq:08d}__{run_id}__{tag}")
+
+    def visible_runs(self, name: str, exclude_run: str | None = None) -> list[str]:
+        """Runs whose rows make up the current version of a table."""
+        runs = [_EMPTY_RUN]
+        for _, run_id, replaces in self._markers():
+            if run_id == exclude_run:
+                continue
+            if name in replaces:
+                runs = []
+            runs.append(run_id)
+        return runs
 
     def _typed(self, df: DataFrame, name: str) -> DataFrame:
         return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schemas[name].fields])
 
     def read(self, name: str, exclude_run: str | None = None) -> DataFrame:
         """The committed rows of a table, in its schema."""
-        runs = [_EMPTY_RUN, *[r for r in self.committed_runs() if r != exclude_run]]
+        runs = self.visible_runs(name, exclude_run)
         df = self.spark.read.parquet(self.path(name)).where(F.col("run").isin(runs))
         return self._typed(df, name)
 
+    def read_runs(self, name: str, runs) -> DataFrame:
+        """The rows several runs wrote to a table, committed or not."""
+        return self._typed(self.spark.read.parquet(self.path(name)).where(F.col("run").isin(list(runs))), name)
+
     def read_run(self, name: str, run_id: str) -> DataFrame:
         """The rows one run wrote to a table, committed or not."""
         return self._typed(self.spark.read.parquet(f"{self.path(name)}/run={run_id}"), name)
@@ -87,6 +122,18 @@ class Warehouse:
         self._typed(df, name).write.mode("overwrite").parquet(f"{self.path(name)}/run={run_id}")
         return self.read_run(name, run_id)
 
+    def append_runs(self, name: str, df: DataFrame, run_col: str) -> None:
+        """Write rows of several runs at once, one partition per value of ``run_col``.
+
+        Only the runs present in ``df`` are replaced, so a repeated write of
+        the same runs is idempotent.
+        """
+        cols = self.schemas[name].fieldNames()
+        typed = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schemas[name].fields],
+                          F.col(run_col).alias("run"))
+        (typed.select(*cols, "run").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(self.path(name)))
+
     def star(self, exclude_run: str | None = None) -> Star:
         if not [r for r in self.committed_runs() if r != exclude_run]:
             return empty_star(self.spark)
@@ -115,7 +162,7 @@ def load_star(warehouse: Warehouse, rows: DataFrame, run_id: str,
     if not warehouse.is_committed(run_id):
         existing = warehouse.star(exclude_run=run_id)
         staged_marker = f"{warehouse.root}/_staged/{run_id}"
-        if not path_exists(spark, f"{staged_marker}/_SUCCESS"):
+        if not path_exists(spark, staged_marker):
             def write_dimensions(added):
                 written = run_concurrently(lambda t: warehouse.append(t, added[t], run_id),
                                            DIMENSION_TABLES)
@@ -123,8 +170,7 @@ def load_star(warehouse: Warehouse, rows: DataFrame, run_id: str,
 
             added = star_increment(rows, existing, order_col, write_dimensions=write_dimensions)
             warehouse.append("fact_movies", added["fact_movies"], run_id)
-            spark.createDataFrame([(run_id,)], "run string").coalesce(1).write.mode(
-                "overwrite").json(staged_marker)
+            make_marker(spark, staged_marker)
         staged = {t: warehouse.read_run(t, run_id) for t in STAR_TABLES}
         combined = Star({t: existing[t].unionByName(staged[t]) for t in STAR_TABLES})
         constraints = assert_star_valid(combined)
