@@ -349,3 +349,15 @@ def upsert_movie_facts(spark, data_dir):
 def new_dimension_members(spark, data_dir):
     """Dimension members the feed would add to the star loaded from movie_rows."""
     return incremental.new_dimension_members(movie_star(spark, data_dir), movie_feed(spark, data_dir))
+
+
+def feed_late_rows(spark, data_dir):
+    """Feed rows behind the 24-hour watermark of their delivery batch."""
+    from marquee.streaming.feed import late_rows
+    return late_rows(movie_feed(spark, data_dir))
+
+
+def feed_revision_sessions(spark, data_dir):
+    """Bursts of revisions per movie, split by two quiet hours of arrival time."""
+    from marquee.streaming.feed import revision_sessions
+    return revision_sessions(movie_feed(spark, data_dir))
