@@ -361,3 +361,23 @@ def feed_revision_sessions(spark, data_dir):
     """Bursts of revisions per movie, split by two quiet hours of arrival time."""
     from marquee.streaming.feed import revision_sessions
     return revision_sessions(movie_feed(spark, data_dir))
+
+
+# -------------------------------------------------------- collaboration graph
+
+def collaboration_components(spark, data_dir):
+    """People grouped into connected clusters of collaborators."""
+    from marquee.plans.collaboration import collaboration_components as components
+    return components(movie_rows(spark, data_dir))
+
+
+def collaboration_distance(spark, data_dir):
+    """Collaboration steps from the most prolific director."""
+    from marquee.plans.collaboration import collaboration_distance as distance
+    return distance(movie_rows(spark, data_dir))
+
+
+def person_influence_rank(spark, data_dir):
+    """People ranked by weighted centrality in the collaboration network."""
+    from marquee.plans.collaboration import person_influence_rank as influence
+    return influence(movie_rows(spark, data_dir))
