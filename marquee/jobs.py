@@ -381,3 +381,9 @@ def person_influence_rank(spark, data_dir):
     """People ranked by weighted centrality in the collaboration network."""
     from marquee.plans.collaboration import person_influence_rank as influence
     return influence(movie_rows(spark, data_dir))
+
+
+def impute_missing_gross(spark, data_dir):
+    """Facts with gross filled in by a model where it is missing or zero."""
+    from marquee.plans.impute import impute_missing_gross as impute
+    return impute(movie_star(spark, data_dir))
