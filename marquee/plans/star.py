@@ -82,18 +82,20 @@ def persist_counted(df: DataFrame) -> DataFrame:
     return df
 
 
-def new_dimension_rows(cleaned: DataFrame, existing: Star, order_col: str,
-                       materialise=persist_counted) -> dict[str, DataFrame]:
+def new_dimension_rows(cleaned: DataFrame, existing: Star, order_col: str
+                       ) -> tuple[dict[str, DataFrame], list[DataFrame]]:
     """Rows each dimension gains from ``cleaned`` (existing ids are kept).
 
     The five text dimensions come from one pass over the rows; the date
-    dimension is numbered by first appearance.
+    dimension is numbered by first appearance.  Also returns the persisted
+    intermediates, for the caller to release once written.
     """
-    text = materialise(extend_dimensions(existing.tables, cleaned, TEXT_DIMENSIONS))
+    text = persist_counted(extend_dimensions(existing.tables, cleaned, TEXT_DIMENSIONS))
     added = split_dimensions(text, TEXT_DIMENSIONS)
-    added["dim_date"] = materialise(extend_date_dimension(
+    dates = persist_counted(extend_date_dimension(
         existing["dim_date"], date_members(cleaned, "released", order_col)))
-    return added
+    added["dim_date"] = dates
+    return added, [text, dates]
 
 
 def fact_values(cleaned: DataFrame, star: Star, keep=()) -> DataFrame:
@@ -134,9 +136,11 @@ def star_increment(rows: DataFrame, existing: Star, order_col: str = "src_row",
     the dimensions as they stand after this load.
     """
     cleaned = clean_loader_rows(rows, order_col)
-    added = new_dimension_rows(cleaned, existing, order_col)
+    added, held = new_dimension_rows(cleaned, existing, order_col)
     if write_dimensions is not None:
         added = write_dimensions(added)
+        for df in held:
+            df.unpersist()
     whole = Star({t: existing[t].unionByName(added[t]) for t in DIMENSION_TABLES},
                  existing.broadcast_limit)
     start = max_key(existing["fact_movies"], "movie_id")
