@@ -68,11 +68,15 @@ def raw_fragment_counts(spark, data_dir):
 
 
 def _clean_export(spark, data_dir) -> tuple[DataFrame, str]:
+    """Classify the raw lines once (a written table), then write the cleaned
+    CSV and the quarantine beside it from that copy."""
     lines = movie_lines(spark, data_dir)
     out = work_dir(spark, "cleaned")
-    cleaned = raw.clean_raw_movies(lines)
+    raw.classify_raw_lines(lines).write.mode("overwrite").parquet(f"{out}/classified")
+    classified = spark.read.parquet(f"{out}/classified")
+    cleaned = raw.usable_rows(classified)
     write_csv(cleaned, f"{out}/cleaned_movies")
-    write_csv(raw.quarantine_raw_lines(lines), f"{out}/quarantine")
+    write_csv(raw.rejected_lines(classified, lines), f"{out}/quarantine")
     return cleaned, out
 
 

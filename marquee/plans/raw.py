@@ -47,15 +47,18 @@ def split_raw_lines(lines: DataFrame) -> DataFrame:
     empty fragment is missing, and so are all of its pieces; absent pieces
     are null and pieces beyond the expected count are ignored.
     """
+    # Each split is computed once and referenced by name, so the optimiser
+    # does not copy the split expression into every piece.
     text = F.regexp_replace("line", "\r$", "")
-    frags = F.split(text, ",", -1)
-    first = F.split(_present(F.get(frags, 0)), ";", -1)
-    second = F.split(_present(F.get(frags, 1)), ";", -1)
-    return body_lines(lines).select(
-        "line_id",
-        F.size(frags).cast("int").alias("fragments"),
-        *[F.get(first, i).alias(n) for i, n in enumerate(RAW_FIRST_PIECES)],
-        *[F.get(second, i).alias(n) for i, n in enumerate(RAW_SECOND_PIECES)],
+    frags = body_lines(lines).select("line_id", F.split(text, ",", -1).alias("frags"))
+    halves = frags.select(
+        "line_id", F.size("frags").cast("int").alias("fragments"),
+        F.split(_present(F.get("frags", 0)), ";", -1).alias("first"),
+        F.split(_present(F.get("frags", 1)), ";", -1).alias("second"))
+    return halves.select(
+        "line_id", "fragments",
+        *[F.get("first", i).alias(n) for i, n in enumerate(RAW_FIRST_PIECES)],
+        *[F.get("second", i).alias(n) for i, n in enumerate(RAW_SECOND_PIECES)],
     )
 
 
@@ -70,7 +73,12 @@ def _stripped_and_filled(pieces: DataFrame) -> DataFrame:
     return df.withColumns(fills)
 
 
-def _classified(lines: DataFrame) -> DataFrame:
+def classify_raw_lines(lines: DataFrame) -> DataFrame:
+    """Split, stripped and filled body lines with ``reason`` (null for usable lines).
+
+    Jobs that need both the cleaned rows and the quarantine write this once
+    and take both from the written copy.
+    """
     df = _stripped_and_filled(split_raw_lines(lines))
     bad_number = (
         (F.col("release_year").isNotNull() & ~is_integer_literal("release_year"))
@@ -84,7 +92,12 @@ def _classified(lines: DataFrame) -> DataFrame:
 
 def clean_raw_movies(lines: DataFrame) -> DataFrame:
     """The 16-column cleaned movie file, one row per usable body line (by line_id)."""
-    return _classified(lines).where(F.col("reason").isNull()).select(
+    return usable_rows(classify_raw_lines(lines))
+
+
+def usable_rows(classified: DataFrame) -> DataFrame:
+    """Typed cleaned rows from classified lines."""
+    return classified.where(F.col("reason").isNull()).select(
         "line_id", "movie_name", "rating_target_audience", "genre",
         strict_bigint("release_year").alias("release_year"),
         "release_date", "release_year_and_country",
@@ -99,7 +112,12 @@ def clean_raw_movies(lines: DataFrame) -> DataFrame:
 
 def quarantine_raw_lines(lines: DataFrame) -> DataFrame:
     """Body lines the cleaning job rejects, with the reason and the exact line."""
-    reasons = _classified(lines).where(F.col("reason").isNotNull()).select("line_id", "reason")
+    return rejected_lines(classify_raw_lines(lines), lines)
+
+
+def rejected_lines(classified: DataFrame, lines: DataFrame) -> DataFrame:
+    """The original lines that classification rejected, with the reason."""
+    reasons = classified.where(F.col("reason").isNotNull()).select("line_id", "reason")
     return lines.join(reasons, "line_id").select("line_id", "file_name", "line_no", "line", "reason")
 
 
