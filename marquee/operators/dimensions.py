@@ -109,14 +109,15 @@ def parsed_date_columns(label_col: str = "release_label") -> dict:
     return {"full_date": full, **date_parts(full)}
 
 
-def extend_date_dimension(existing: DataFrame, labels: DataFrame) -> DataFrame:
+def extend_date_dimension(existing: DataFrame, labels: DataFrame, start: int | None = None) -> DataFrame:
     """New date rows for labels the table lacks, ids in order of first appearance.
 
     One row per label, so two spellings of one day are two rows; a label
     that no layout parses is kept with null date parts.
     """
     fresh = labels.join(existing.select("release_label"), "release_label", "left_anti")
-    start = max_key(existing, "date_id")
+    if start is None:
+        start = max_key(existing, "date_id")
     ranked = rank_by_order(fresh, "first_seen", "date_id", start=start)
     return ranked.withColumns(parsed_date_columns()).select(*DATE_COLUMNS)
 

@@ -35,10 +35,11 @@ _TEXT_LOADER_COLUMNS = ("name", "rating", "genre", "released", "director", "writ
 class Star:
     """The seven warehouse tables, with size-checked broadcast of dimensions."""
 
-    def __init__(self, tables: Mapping[str, DataFrame], broadcast_limit: int = BROADCAST_ROW_LIMIT):
+    def __init__(self, tables: Mapping[str, DataFrame], broadcast_limit: int = BROADCAST_ROW_LIMIT,
+                 sizes: Mapping[str, int] | None = None):
         self.tables = dict(tables)
         self.broadcast_limit = broadcast_limit
-        self._sizes: dict[str, int] = {}
+        self._sizes: dict[str, int] = dict(sizes or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -54,7 +55,13 @@ class Star:
 
 
 def empty_star(spark: SparkSession) -> Star:
-    return Star({t: spark.createDataFrame([], STAR_SCHEMAS[t]) for t in STAR_TABLES})
+    return Star({t: spark.createDataFrame([], STAR_SCHEMAS[t]) for t in STAR_TABLES},
+                sizes={t: 0 for t in STAR_TABLES})
+
+
+def _start_after(star: Star, table: str, key: str) -> int:
+    """The largest id of a table (0 when it is known to be empty)."""
+    return 0 if star.rows(table) == 0 else max_key(star[table], key)
 
 
 def loader_rows(df: DataFrame) -> DataFrame:
@@ -93,7 +100,8 @@ def new_dimension_rows(cleaned: DataFrame, existing: Star, order_col: str
     text = persist_counted(extend_dimensions(existing.tables, cleaned, TEXT_DIMENSIONS))
     added = split_dimensions(text, TEXT_DIMENSIONS)
     dates = persist_counted(extend_date_dimension(
-        existing["dim_date"], date_members(cleaned, "released", order_col)))
+        existing["dim_date"], date_members(cleaned, "released", order_col),
+        start=_start_after(existing, "dim_date", "date_id")))
     added["dim_date"] = dates
     return added, [text, dates]
 
@@ -143,7 +151,7 @@ def star_increment(rows: DataFrame, existing: Star, order_col: str = "src_row",
             df.unpersist()
     whole = Star({t: existing[t].unionByName(added[t]) for t in DIMENSION_TABLES},
                  existing.broadcast_limit)
-    start = max_key(existing["fact_movies"], "movie_id")
+    start = _start_after(existing, "fact_movies", "movie_id")
     added["fact_movies"] = build_fact(cleaned, whole, order_col, start)
     return added
 
@@ -161,35 +169,40 @@ def check_star_constraints(star: Star) -> DataFrame:
     """One row per constraint with its number of violating rows (0 when met).
 
     Primary keys of all seven tables, unique and not-null dimension names,
-    and the eight fact foreign keys (a null foreign key is valid).  The six
-    dimensions are stacked into one (table, id, name) relation so all their
-    key and name checks take two aggregations; the fact key and foreign
-    keys take one aggregation and one pass with broadcast id lookups.
+    and the eight fact foreign keys (a null foreign key is valid).  All key
+    and name checks come from one pass: the tables' ids and names are
+    stacked as (table, kind, value) and counted per value, so duplicates and
+    nulls of every column fall out of one grouped aggregation.  The foreign
+    keys take one pass over the facts with broadcast id lookups.
     """
-    spark = star["fact_movies"].sparkSession
     keys = {t: STAR_SCHEMAS[t].fieldNames()[0] for t in STAR_TABLES}
     names = {t: n for t, _, n, _ in TEXT_DIMENSIONS}
     stacked = None
-    for t in DIMENSION_TABLES:
-        name = F.col(names[t]) if t in names else F.lit(None).cast("string")
-        part = star[t].select(F.lit(t).alias("tbl"), F.col(keys[t]).cast("bigint").alias("id"),
-                              name.alias("name"))
+    for t in STAR_TABLES:
+        values = [F.struct(F.lit("pk").alias("kind"), F.col(keys[t]).cast("string").alias("value"))]
+        if t in names:
+            values.append(F.struct(F.lit("name").alias("kind"), F.col(names[t]).alias("value")))
+        part = star[t].select(F.lit(t).alias("tbl"), F.explode(F.array(*values)).alias("v"))
         stacked = part if stacked is None else stacked.unionByName(part)
-    fact_ids = star["fact_movies"].select(F.lit("fact_movies").alias("tbl"),
-                                          F.col("movie_id").alias("id"),
-                                          F.lit(None).cast("string").alias("name"))
-    with_fact = stacked.unionByName(fact_ids)
-
-    def repeated(col: str) -> DataFrame:
-        return (with_fact.where(F.col(col).isNotNull()).groupBy("tbl", col).count()
-                .where("count > 1").groupBy("tbl").agg(F.sum("count").alias("v")))
-
-    pk = (repeated("id").join(
-        with_fact.groupBy("tbl").agg(F.count_if(F.col("id").isNull()).alias("nulls")), "tbl", "right")
-        .select("tbl", (F.coalesce("v", F.lit(0)) + F.col("nulls")).alias("pk")))
-    uniq = repeated("name").select("tbl", F.col("v").alias("unique"))
-    nn = with_fact.groupBy("tbl").agg(F.count_if(F.col("name").isNull()).alias("not_null"))
-    per_table = pk.join(uniq, "tbl", "left").join(nn, "tbl", "left")
+    per_value = (stacked.select("tbl", "v.kind", "v.value").groupBy("tbl", "kind", "value")
+                 .agg(F.count(F.lit(1)).alias("n")))
+    per_column = per_value.groupBy("tbl", "kind").agg(
+        F.sum(F.when(F.col("value").isNotNull() & (F.col("n") > 1), F.col("n")).otherwise(0)).alias("dups"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"))
+
+    rules = []
+    for t in STAR_TABLES:
+        rules.append((f"{t}.{keys[t]}.pk", t, "pk", "pk"))
+    for t, _, n, _ in TEXT_DIMENSIONS:
+        rules.append((f"{t}.{n}.unique", t, "name", "unique"))
+        rules.append((f"{t}.{n}.not_null", t, "name", "not_null"))
+    spark = star["fact_movies"].sparkSession
+    listed = spark.createDataFrame(rules, "constraint_name string, tbl string, kind string, rule string")
+    table_checks = listed.join(F.broadcast(per_column), ["tbl", "kind"], "left").select(
+        "constraint_name", F.col("tbl").alias("table_name"),
+        F.coalesce(F.when(F.col("rule") == "pk", F.col("dups") + F.col("nulls"))
+                   .when(F.col("rule") == "unique", F.col("dups"))
+                   .otherwise(F.col("nulls")), F.lit(0)).cast("bigint").alias("violations"))
 
     fact = star["fact_movies"]
     checks = []
@@ -198,23 +211,7 @@ def check_star_constraints(star: Star) -> DataFrame:
                .withColumn(f"__hit_{out}", F.lit(True)))
         fact = fact.join(ids, fact[out] == ids[f"__ref_{out}"], "left")
         checks.append(F.count_if(F.col(out).isNotNull() & F.col(f"__hit_{out}").isNull()).alias(out))
-    fk = fact.agg(*checks)
-
-    rows = [F.struct(F.lit(f"{t}.{keys[t]}.pk").alias("constraint_name"), F.lit(t).alias("table_name"),
-                     F.lit(t).alias("tbl"), F.lit("pk").alias("kind")) for t in STAR_TABLES]
-    for t, _, n, _ in TEXT_DIMENSIONS:
-        for kind in ("unique", "not_null"):
-            rows.append(F.struct(F.lit(f"{t}.{n}.{kind}").alias("constraint_name"),
-                                 F.lit(t).alias("table_name"), F.lit(t).alias("tbl"),
-                                 F.lit(kind).alias("kind")))
-    rules = spark.range(1).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
-    table_checks = (rules.join(F.broadcast(per_table), "tbl", "left")
-                    .select("constraint_name", "table_name",
-                            F.coalesce(F.when(F.col("kind") == "pk", F.col("pk"))
-                                       .when(F.col("kind") == "unique", F.col("unique"))
-                                       .otherwise(F.col("not_null")), F.lit(0))
-                            .cast("bigint").alias("violations")))
-    fk_rows = fk.select(F.explode(F.array(*[
+    fk_rows = fact.agg(*checks).select(F.explode(F.array(*[
         F.struct(F.lit(f"fact_movies.{out}.fk").alias("constraint_name"),
                  F.lit("fact_movies").alias("table_name"),
                  F.col(out).cast("bigint").alias("violations")) for out, _, _ in FACT_KEYS])).alias("r")

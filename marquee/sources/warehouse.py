@@ -172,10 +172,15 @@ def load_star(warehouse: Warehouse, rows: DataFrame, run_id: str,
             warehouse.append("fact_movies", added["fact_movies"], run_id)
             make_marker(spark, staged_marker)
         staged = {t: warehouse.read_run(t, run_id) for t in STAR_TABLES}
-        combined = Star({t: existing[t].unionByName(staged[t]) for t in STAR_TABLES})
+        counts = dict(zip(STAR_TABLES, run_concurrently(lambda t: staged[t].count(), STAR_TABLES)))
+        sizes = {t: existing.rows(t) + counts[t] for t in STAR_TABLES}
+        combined = Star({t: existing[t].unionByName(staged[t]) for t in STAR_TABLES}, sizes=sizes)
         constraints = assert_star_valid(combined)
         warehouse.commit(run_id)
-    published = warehouse.star()
-    inserted = warehouse.read_run("fact_movies", run_id).count()
+        published = Star(warehouse.star().tables, sizes=sizes)
+        inserted = counts["fact_movies"]
+    else:
+        published = warehouse.star()
+        inserted = warehouse.read_run("fact_movies", run_id).count()
     summary = load_summary(rows.count(), published, inserted, spark)
     return LoadResult(published, summary, constraints)
