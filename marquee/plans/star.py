@@ -149,13 +149,23 @@ def star_increment(rows: DataFrame, existing: Star, order_col: str = "src_row",
         added = write_dimensions(added)
         for df in held:
             df.unpersist()
+    counts = _concurrent_counts({t: added[t] for t in DIMENSION_TABLES})
     whole = Star({t: existing[t].unionByName(added[t]) for t in DIMENSION_TABLES},
-                 existing.broadcast_limit)
+                 existing.broadcast_limit,
+                 sizes={t: existing.rows(t) + counts[t] for t in DIMENSION_TABLES})
     start = _start_after(existing, "fact_movies", "movie_id")
     added["fact_movies"] = build_fact(cleaned, whole, order_col, start)
     return added
 
 
+def _concurrent_counts(frames: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several small, materialised frames, run as concurrent jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(frames)))) as pool:
+        return dict(zip(frames, pool.map(lambda df: df.count(), frames.values())))
+
+
 def build_star(rows: DataFrame, existing: Star | None = None, order_col: str = "src_row") -> Star:
     """The star after loading ``rows`` into ``existing`` (empty by default)."""
     base = existing or empty_star(rows.sparkSession)
