@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import _col, trim_whitespace
 
-_DIGITS = "[0-9](?:_?[0-9])*"
+_DIGITS = "[0-9]+(?:_[0-9]+)*"
 # Decimal numeral: optional sign, digits with an optional point, optional
 # exponent; '_' may separate digits.
 DECIMAL_NUMERAL = (
@@ -50,17 +50,17 @@ def to_float(c) -> Column:
 def to_int(c) -> Column:
     """Lenient integer: drop commas, parse as float, truncate toward zero.
 
-    Null when the text is not a numeral or the value leaves the BIGINT range.
+    Null when the text is not a numeral or the value leaves the BIGINT range
+    (2**63 itself must be excluded explicitly: as a double it equals the
+    BIGINT maximum, which a cast would saturate to).
     """
     f = to_float(F.regexp_replace(_col(c), ",", ""))
-    in_range = (f >= F.lit(_LONG_LOW)) & (f < F.lit(_LONG_HIGH))
-    return F.when(in_range, f.try_cast("bigint"))
+    return F.when(f < F.lit(_LONG_HIGH), f).try_cast("bigint")
 
 
 def to_int32(c) -> Column:
     """``to_int`` restricted to the INT range."""
-    v = to_int(c)
-    return F.when(v.between(_INT_LOW, _INT_HIGH), v.cast("int"))
+    return to_int(c).try_cast("int")
 
 
 def is_integer_literal(c) -> Column:

@@ -46,9 +46,9 @@ def _no_last(x):
     return f"(CASE WHEN {x} IS NULL THEN NULL WHEN length({x}) >= 1 THEN left({x}, length({x}) - 1) ELSE '' END)"
 
 
-_INT_RE = "^[+-]?[0-9](_?[0-9])*$"
-_DEC_RE = ("^[+-]?([0-9](_?[0-9])*(\\.([0-9](_?[0-9])*)?)?|\\.[0-9](_?[0-9])*)"
-           "([eE][+-]?[0-9](_?[0-9])*)?$")
+_INT_RE = "^[+-]?[0-9]+(_[0-9]+)*$"
+_DEC_RE = ("^[+-]?([0-9]+(_[0-9]+)*(\\.([0-9]+(_[0-9]+)*)?)?|\\.[0-9]+(_[0-9]+)*)"
+           "([eE][+-]?[0-9]+(_[0-9]+)*)?$")
 _SPECIAL_RE = "^[+-]?(?i:inf|infinity|nan)$"
 
 

@@ -13,7 +13,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions import clean_text, to_float, to_int, to_int32
+from marquee.functions import clean_text, trim_whitespace
+from marquee.functions.numbers import DECIMAL_NUMERAL
 from marquee.operators.dimensions import (
     date_members, extend_date_dimension, extend_dimensions, split_dimensions,
 )
@@ -106,11 +107,38 @@ def new_dimension_rows(cleaned: DataFrame, existing: Star, order_col: str
     return added, [text, dates]
 
 
+_MEASURES = (("score", "float"), ("votes", "int"), ("budget", "int"), ("gross", "int"),
+             ("runtime", "int32"))
+
+
+def parse_measures(df: DataFrame) -> DataFrame:
+    """Replace the text measures by numbers, one named step at a time.
+
+    Each measure's trimmed text and parsed value are computed once and
+    referenced by name, which keeps the generated code per row small
+    (a single fused expression for all five measures outgrows what the JVM
+    compiles).
+    """
+    texts = {f"__t_{c}": (F.regexp_replace(c, ",", "") if kind != "float" else F.col(c)) for c, kind in _MEASURES}
+    df = df.withColumns({n: trim_whitespace(e) for n, e in texts.items()})
+    df = df.withColumns({f"__v_{c}": F.when(F.col(f"__t_{c}").rlike(DECIMAL_NUMERAL),
+                                            F.regexp_replace(f"__t_{c}", "_", "").try_cast("double"))
+                         for c, _ in _MEASURES})
+    # Finite values only; integers also below 2**63, which a cast would saturate.
+    limit = {"float": float("inf"), "int": 9.223372036854775808e18, "int32": 9.223372036854775808e18}
+    kept = {c: F.when((F.abs(F.col(f"__v_{c}")) < F.lit(float("inf"))) & (F.col(f"__v_{c}") < F.lit(limit[kind])),
+                      F.col(f"__v_{c}")) for c, kind in _MEASURES}
+    typed = {"float": lambda x: x, "int": lambda x: x.try_cast("bigint"),
+             "int32": lambda x: x.try_cast("bigint").try_cast("int")}
+    df = df.withColumns({c: typed[kind](kept[c]) for c, kind in _MEASURES})
+    return df.drop(*[f"__{p}_{c}" for c, _ in _MEASURES for p in ("t", "v")])
+
+
 def fact_values(cleaned: DataFrame, star: Star, keep=()) -> DataFrame:
     """Fact columns (without movie_id) for cleaned rows: keys looked up, measures parsed."""
     name_of = {t: (k, n) for t, k, n, _ in TEXT_DIMENSIONS}
     name_of["dim_date"] = ("date_id", "release_label")
-    f = cleaned
+    f = parse_measures(cleaned)
     for out, col, table in FACT_KEYS:
         key, name = name_of[table]
         f = lookup_key(f, star.small(table), col, name, key, out)
@@ -118,11 +146,7 @@ def fact_values(cleaned: DataFrame, star: Star, keep=()) -> DataFrame:
         *[F.col(k) for k in keep],
         F.col("name").alias("movie_name"),
         *[out for out, _, _ in FACT_KEYS],
-        to_float("score").alias("score"),
-        to_int("votes").alias("votes"),
-        to_int("budget").alias("budget"),
-        to_int("gross").alias("gross"),
-        to_int32("runtime").alias("runtime"),
+        "score", "votes", "budget", "gross", "runtime",
     )
 
 
