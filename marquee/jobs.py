@@ -199,26 +199,32 @@ def check_star_constraints(spark, data_dir):
 
 
 def genre_dimension(spark, data_dir):
+    """The genre dimension as the load writes it: one id per distinct cleaned genre."""
     return movie_star(spark, data_dir)["dim_genre"]
 
 
 def rating_dimension(spark, data_dir):
+    """The audience-rating dimension: one id per distinct cleaned rating code."""
     return movie_star(spark, data_dir)["dim_rating"]
 
 
 def country_dimension(spark, data_dir):
+    """The country dimension: one id per distinct cleaned country."""
     return movie_star(spark, data_dir)["dim_country"]
 
 
 def company_dimension(spark, data_dir):
+    """The production-company dimension: one id per distinct cleaned company."""
     return movie_star(spark, data_dir)["dim_company"]
 
 
 def person_dimension(spark, data_dir):
+    """The shared person dimension: directors, writers and stars as one set of names."""
     return movie_star(spark, data_dir)["dim_person"]
 
 
 def date_dimension(spark, data_dir):
+    """The release-date dimension: one row per distinct label, ids by first appearance, parsed parts."""
     return movie_star(spark, data_dir)["dim_date"]
 
 
@@ -259,70 +265,87 @@ def sample_movie_titles(spark, data_dir):
 # ------------------------------------------------------------------ dashboards
 
 def top_grossing_by_year(spark, data_dir):
+    """The ten highest-grossing dated movies of each release year."""
     return reports.top_grossing_by_period(movie_star(spark, data_dir), "year")
 
 
 def top_grossing_by_quarter(spark, data_dir):
+    """The ten highest-grossing dated movies of each release year and quarter."""
     return reports.top_grossing_by_period(movie_star(spark, data_dir), "quarter")
 
 
 def genre_average_score(spark, data_dir):
+    """Movies, scored movies and mean known score per genre."""
     return reports.genre_average_score(movie_star(spark, data_dir))
 
 
 def budget_vs_gross(spark, data_dir):
+    """Per movie: known budget and gross, profit and gross-to-budget multiple."""
     return reports.budget_vs_gross(movie_star(spark, data_dir))
 
 
 def company_performance(spark, data_dir):
+    """Per company: movies, total known budget and gross, mean known score."""
     return reports.company_performance(movie_star(spark, data_dir))
 
 
 def director_trends(spark, data_dir):
+    """Per director and year: output, known gross and score, change in gross from the previous active year."""
     return reports.person_trends(movie_star(spark, data_dir), "director")
 
 
 def star_trends(spark, data_dir):
+    """Per lead star and year: output, known gross and score, change in gross from the previous active year."""
     return reports.person_trends(movie_star(spark, data_dir), "star")
 
 
 def genre_year_trend(spark, data_dir):
+    """Movies, mean known score and total known gross per genre and release year."""
     return reports.genre_year_trend(movie_star(spark, data_dir))
 
 
 def rating_mix_by_year(spark, data_dir):
+    """Share of each audience rating among a year's rated, dated releases."""
     return reports.rating_mix_by_year(movie_star(spark, data_dir))
 
 
 def release_month_seasonality(spark, data_dir):
+    """Movies, total and mean known gross per calendar month of release."""
     return reports.release_month_seasonality(movie_star(spark, data_dir))
 
 
 def top_directors_by_gross(spark, data_dir):
+    """The ten directors with the highest total known gross."""
     return reports.top_directors_by_gross(movie_star(spark, data_dir))
 
 
 def frequent_director_star_pairs(spark, data_dir):
+    """Director and lead-star pairs with at least three movies together, with their gross."""
     return reports.frequent_director_star_pairs(movie_star(spark, data_dir))
 
 
 def company_share_by_year(spark, data_dir):
+    """Each company's share of the year's total known gross."""
     return reports.company_share_by_year(movie_star(spark, data_dir))
 
 
 def writer_directors(spark, data_dir):
+    """People who direct their own scripts: own scripts, all directed, and the share."""
     return reports.writer_directors(movie_star(spark, data_dir))
 
 
 def country_genre_cube(spark, data_dir):
+    """Movie counts and known gross by country and genre with all subtotals."""
     return reports.country_genre_cube(movie_star(spark, data_dir))
 
 
 def median_return_by_genre(spark, data_dir):
+    """Exact quartiles of the gross-to-budget multiple per genre."""
     return reports.median_return_by_genre(movie_star(spark, data_dir))
 
 
 def approx_gross_quantiles(spark, data_dir):
+    """Approximate median, 90th and 99th percentile of known gross per genre."""
     return reports.approx_gross_quantiles(movie_star(spark, data_dir))
 
 
