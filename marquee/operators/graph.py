@@ -15,8 +15,13 @@ from marquee.session import checkpoint_root
 
 
 def _cut(df: DataFrame) -> DataFrame:
+    """Checkpoint a round's result; persisting first avoids computing it twice
+    (once for the eager count, once for the checkpoint files)."""
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist()
+    cut = held.checkpoint(eager=True)
+    held.unpersist()
+    return cut
 
 
 def undirected(edges: DataFrame) -> DataFrame:
