@@ -8,6 +8,8 @@ folder so the lineage stays short and a lost executor recomputes one round.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,67 +32,83 @@ def undirected(edges: DataFrame) -> DataFrame:
     return both.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex (``id``) with the smallest id of its component.
 
-    Min-label propagation with pointer jumping: each round a vertex takes
-    the smallest label among itself and its neighbours, then the label of
-    its label, so the number of rounds grows with the logarithm of the
-    component diameter rather than the diameter itself.
+    Alternates two steps until the edges no longer change.  The large-star
+    step links each vertex's larger neighbours to its smallest neighbour, the
+    small-star step links its smaller neighbours and itself to it.  Paths
+    shrink at least by half, so chains take a number of rounds that grows
+    with the logarithm of their length; every component ends as a star
+    around its smallest id.  Ids of any orderable type work; edges must lead
+    to ids in ``vertices``.
     """
-    e = _cut(undirected(edges))
-    labels = _cut(vertices.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
-        offered = (e.join(labels, e["src"] == labels["id"]).groupBy("dst")
-                   .agg(F.min("label").alias("offer")))
-        step = (labels.join(offered, labels["id"] == offered["dst"], "left")
-                .select("id", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        parent = step.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
-        jumped = (step.join(parent, step["label"] == parent["pid"], "left")
-                  .select("id", F.least("label", F.coalesce("plabel", "label")).alias("label")))
-        jumped = _cut(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
-
-
-def bfs_hops(vertices: DataFrame, edges: DataFrame, source, max_rounds: int = 10_000) -> DataFrame:
+    found = _cut(edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+                 .where(F.col("src") != F.col("dst")).distinct())
+    before = None
+    while (state := _summary(found)) != before:
+        before = state
+        found = _cut(_small_star(_large_star(found)))
+    return (vertices.join(found.withColumnsRenamed({"src": "id", "dst": "smallest"}), "id", "left")
+            .select("id", F.coalesce("smallest", "id").alias("label")))
+
+
+def _summary(edges: DataFrame) -> tuple:
+    """Row count and order-free digest: equal for equal sets of edges."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Edges (larger, smaller): each vertex's larger neighbours point to its smallest one."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    smallest = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("low"))
+    return (both.where(F.col("dst") > F.col("src")).join(smallest, "src")
+            .select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Edges (larger, smaller): each vertex and its smaller neighbours point to the smallest one."""
+    smallest = edges.groupBy("src").agg(F.min("dst").alias("low"))
+    moved = (edges.join(smallest, "src").where(F.col("dst") != F.col("low"))
+             .select(F.col("dst").alias("src"), F.col("low").alias("dst")))
+    return moved.unionByName(smallest.withColumnRenamed("low", "dst")).distinct()
+
+
+def bfs_hops(vertices: DataFrame, edges: DataFrame, source) -> DataFrame:
     """Fewest edges from ``source`` to every reachable vertex (``id``, ``hops``)."""
     e = _cut(undirected(edges))
-    spark = vertices.sparkSession
-    reached = _cut(vertices.where(F.col("id") == F.lit(source)).select("id", F.lit(0).alias("hops")))
-    frontier = reached
-    for hop in range(1, max_rounds + 1):
-        nxt = (e.join(frontier, e["src"] == frontier["id"]).select(F.col("dst").alias("id")).distinct()
-               .join(reached, "id", "left_anti").withColumn("hops", F.lit(hop)))
-        nxt = _cut(nxt)
-        if nxt.limit(1).count() == 0:
-            break
-        reached = _cut(reached.unionByName(nxt))
-        frontier = nxt
-    return reached if reached is not None else spark.createDataFrame([], "id string, hops int")
+    frontier = _cut(vertices.where(F.col("id") == F.lit(source)).select("id", F.lit(0).alias("hops")))
+    levels, hop = [frontier], 0
+    while not frontier.isEmpty():
+        hop += 1
+        # neighbours of a level lie in it, in the one before or in the next one
+        recent = levels[-1] if hop == 1 else levels[-1].unionByName(levels[-2])
+        frontier = _cut(e.join(frontier, e["src"] == frontier["id"]).select(F.col("dst").alias("id")).distinct()
+                        .join(recent, "id", "left_anti").withColumn("hops", F.lit(hop)))
+        levels.append(frontier)
+    return reduce(DataFrame.unionByName, levels)
 
 
 def weighted_pagerank(vertices: DataFrame, weights: DataFrame, damping: float = 0.85,
-                      tolerance: float = 1e-9, max_rounds: int = 200) -> DataFrame:
+                      tolerance: float = 1e-5) -> DataFrame:
     """PageRank over weighted directed edges (``src``, ``dst``, ``w``).
 
     A vertex passes its rank to its neighbours in proportion to the edge
     weights; vertices without edges spread theirs evenly over all vertices.
-    Ranks sum to one.  Iterates until the total change is below
-    ``tolerance``.
+    Ranks sum to one.  Iterates until no rank changes by more than the
+    relative ``tolerance``, which a damping below one guarantees to happen.
     """
     n = vertices.count()
+    if n == 0:
+        return vertices.select("id", F.lit(0.0).alias("rank"))
     out_weight = weights.groupBy("src").agg(F.sum("w").alias("out_w"))
     share = _cut(weights.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
     linked = out_weight.select(F.col("src").alias("id"), F.lit(True).alias("linked"))
     ranks = _cut(vertices.select("id").join(linked, "id", "left")
                  .select("id", F.coalesce("linked", F.lit(False)).alias("linked"),
                          F.lit(1.0 / n).alias("rank")))
-    for _ in range(max_rounds):
+    delta = 1.0
+    while delta > tolerance:
         dangling = ranks.where(~F.col("linked")).agg(F.sum("rank")).first()[0] or 0.0
         base = (1.0 - damping) / n + damping * dangling / n
         passed = (share.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
@@ -99,8 +117,6 @@ def weighted_pagerank(vertices: DataFrame, weights: DataFrame, damping: float =
                .select("id", "linked", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank")))
         new = _cut(new)
         delta = (new.join(ranks.select("id", F.col("rank").alias("old")), "id")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
+                 .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()[0]) or 0.0
         ranks = new
-        if delta is not None and delta < tolerance:
-            break
     return ranks.select("id", "rank")
