@@ -22,7 +22,7 @@ BUCKETS = 1 << 16
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\v\f\r"
 #: Documents are rejected below this log-likelihood ratio per n-gram (natural logarithm).
-MIN_SCORE = -0.15
+MIN_SCORE = -0.12
 
 
 def ngram_buckets(text: bytes) -> np.ndarray:
@@ -76,6 +76,8 @@ def trusted_sample(labels: DataFrame, size: int) -> DataFrame:
 def ngram_weights(docs: DataFrame, labels: DataFrame, trusted: int = 20_000) -> np.ndarray:
     """log(trusted / raw) per bucket, over every n-gram of every document.
 
+    A document counts once for each of its n-grams, so a few very long ones
+    don't tilt the figures towards their language.
     The trusted side comes from at most ``trusted`` labelled documents, whose
     ids are small enough to send to every executor.  Add-one smoothing on the
     trusted side is spread as the raw corpus is, so a bucket without trusted
@@ -89,11 +91,10 @@ def ngram_weights(docs: DataFrame, labels: DataFrame, trusted: int = 20_000) ->
         raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
         for batch in batches:
             for text, is_good in zip(batch["text"], batch["is_trusted"]):
-                found = np.bincount(ngram_buckets((text or "").encode("utf-8", "replace")), minlength=BUCKETS) \
-                    if text and len(text) > 2 else 0
-                raw += found
+                found = np.unique(ngram_buckets((text or "").encode("utf-8", "replace")))
+                raw[found] += 1
                 if is_good is True:
-                    target += found
+                    target[found] += 1
         used = np.flatnonzero(raw)
         yield pd.DataFrame({"bucket": used, "raw": raw[used], "target": target[used]})
 
