@@ -56,7 +56,8 @@ def scan_csv_skip_bad_lines(spark: SparkSession, path: str, sep: str = ",") -> D
     text = spark.read.text(path)
     header = text.first()["value"]
     names = header.split(sep)
-    fields = F.length("value") - F.length(F.regexp_replace("value", _escape(sep), "")) + F.lit(1)
+    bare = F.regexp_replace("value", '"[^"]*"', "")  # separators inside quotes separate nothing
+    fields = F.length(bare) - F.length(F.regexp_replace(bare, _escape(sep), "")) + F.lit(1)
     schema = ", ".join(f"`{n.strip()}` string" for n in names)
     body = text.where((F.col("value") != header) & (fields <= len(names)))
     parsed = body.select(F.from_csv("value", schema, {"sep": sep, "escape": '"'}).alias("r"))
@@ -73,6 +74,9 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_text_csv(spark: SparkSession, path: str, columns) -> DataFrame:
-    """Read a CSV written by ``write_csv`` with every column as text."""
+    """Read a CSV written by ``write_csv`` with every column as text.
+
+    Its lines end with a line feed only, so carriage returns are part of the values.
+    """
     schema = StructType([StructField(c, StringType()) for c in columns])
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).option("lineSep", "\n").schema(schema).csv(path)

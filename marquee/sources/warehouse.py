@@ -11,6 +11,7 @@ clean run.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -89,11 +90,11 @@ class Warehouse:
             seq += 1
             make_marker(self.spark, f"{self.root}/_runs/{seq:08d}__{run_id}__{tag}")
 
-    def visible_runs(self, name: str, exclude_run: str | None = None) -> list[str]:
-        """Runs whose rows make up the current version of a table."""
+    def visible_runs(self, name: str, exclude: Collection[str] = ()) -> list[str]:
+        """Runs whose rows make up the current version of a table, or what it would be without some runs."""
         runs = [_EMPTY_RUN]
         for _, run_id, replaces in self._markers():
-            if run_id == exclude_run:
+            if run_id in exclude:
                 continue
             if name in replaces:
                 runs = []
@@ -103,9 +104,9 @@ class Warehouse:
     def _typed(self, df: DataFrame, name: str) -> DataFrame:
         return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schemas[name].fields])
 
-    def read(self, name: str, exclude_run: str | None = None) -> DataFrame:
+    def read(self, name: str, exclude: Collection[str] = ()) -> DataFrame:
         """The committed rows of a table, in its schema."""
-        runs = self.visible_runs(name, exclude_run)
+        runs = self.visible_runs(name, exclude)
         df = self.spark.read.parquet(self.path(name)).where(F.col("run").isin(runs))
         return self._typed(df, name)
 
@@ -134,10 +135,10 @@ class Warehouse:
         (typed.select(*cols, "run").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(self.path(name)))
 
-    def star(self, exclude_run: str | None = None) -> Star:
-        if not [r for r in self.committed_runs() if r != exclude_run]:
+    def star(self) -> Star:
+        if not self.committed_runs():
             return empty_star(self.spark)
-        return Star({t: self.read(t, exclude_run) for t in STAR_TABLES})
+        return Star({t: self.read(t) for t in STAR_TABLES})
 
 
 @dataclass
@@ -154,23 +155,21 @@ def load_star(warehouse: Warehouse, rows: DataFrame, run_id: str,
     Creates the tables if absent, writes the run's new dimension members,
     then its facts, validates the star it would publish (stopping on any
     violation, with nothing committed), and commits.  Re-running a
-    committed run changes nothing.
+    committed run changes nothing; one that stopped or failed starts anew from
+    the warehouse as it is then.
     """
     spark = warehouse.spark
     warehouse.create_tables(STAR_TABLES)
     constraints = None
     if not warehouse.is_committed(run_id):
-        existing = warehouse.star(exclude_run=run_id)
-        staged_marker = f"{warehouse.root}/_staged/{run_id}"
-        if not path_exists(spark, staged_marker):
-            def write_dimensions(added):
-                written = run_concurrently(lambda t: warehouse.append(t, added[t], run_id),
-                                           DIMENSION_TABLES)
-                return dict(zip(DIMENSION_TABLES, written))
-
-            added = star_increment(rows, existing, order_col, write_dimensions=write_dimensions)
-            warehouse.append("fact_movies", added["fact_movies"], run_id)
-            make_marker(spark, staged_marker)
+        existing = warehouse.star()
+
+        def write_dimensions(added):
+            written = run_concurrently(lambda t: warehouse.append(t, added[t], run_id), DIMENSION_TABLES)
+            return dict(zip(DIMENSION_TABLES, written))
+
+        added = star_increment(rows, existing, order_col, write_dimensions=write_dimensions)
+        warehouse.append("fact_movies", added["fact_movies"], run_id)
         staged = {t: warehouse.read_run(t, run_id) for t in STAR_TABLES}
         counts = dict(zip(STAR_TABLES, run_concurrently(lambda t: staged[t].count(), STAR_TABLES)))
         sizes = {t: existing.rows(t) + counts[t] for t in STAR_TABLES}

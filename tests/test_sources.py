@@ -42,3 +42,13 @@ def test_jdbc_round_trip_with_partitioned_read(spark):
     back = scan_external_table(spark, url, "movies", DERBY, key_column="movie_id", partitions=4)
     assert back.rdd.getNumPartitions() == 4
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_quoted_separators_and_carriage_returns(spark, tmp_path):
+    source = tmp_path / "in.csv"
+    source.write_text('name,company\nAlpha,"East, Inc."\nBeta,West,surplus\nGamma\n')
+    found = scan_csv_skip_bad_lines(spark, str(source)).collect()
+    assert {tuple(r) for r in found} == {("Alpha", "East, Inc."), ("Gamma", None)}
+    rows = [("a", "ends with a return\r"), ("b", "one\rwithin")]
+    write_csv(spark.createDataFrame(rows, "k string, v string"), str(tmp_path / "out"))
+    assert {tuple(r) for r in read_text_csv(spark, str(tmp_path / "out"), ["k", "v"]).collect()} == set(rows)

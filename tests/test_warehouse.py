@@ -43,3 +43,17 @@ def test_violation_stops_the_load(spark, small_dir, tmp_path):
     with pytest.raises(StarValidationError):
         load_star(wh, rows, "next")
     assert not wh.is_committed("next")
+
+
+def test_a_stopped_load_restarts_after_another_one(spark, small_dir, tmp_path):
+    rows = jobs.movie_rows(spark, small_dir)
+    first, second = rows.where("src_row % 2 = 0"), rows.where("src_row % 2 = 1")
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.create_tables()
+    added = star_increment(first, wh.star(), "src_row")
+    for t in STAR_TABLES:  # load A stops before its commit
+        wh.append(t, added[t], "a")
+    load_star(wh, second, "b")
+    star = load_star(wh, first, "a").star
+    assert {r.violations for r in check_star_constraints(star).collect()} == {0}
+    assert star["fact_movies"].count() == rows.count()
