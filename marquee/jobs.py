@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.profiling import with_types
 from marquee.operators.sketches import approx_distinct, heavy_hitters
 from marquee.functions import clean_text
-from marquee.plans import cleaning, incremental, raw, reports
+from marquee.plans import cleaning, incremental, raw, raw_fields, reports
 from marquee.plans import star as star_plan
 from marquee.plans.flat import load_flat_table, sample_movie_titles as sample_titles
-from marquee.plans.quality import quality_report as evaluate_rules
+from marquee.plans.quality import quality_failures, quality_report as evaluate_rules
 from marquee.plans.schema import FLAT_SCHEMA, MOVIE_COLUMNS, NOT_MENTIONED
 from marquee.session import work_dir
 from marquee.sources.csv import read_text_csv, write_csv
@@ -69,26 +70,25 @@ def raw_fragment_counts(spark, data_dir):
 
 def _clean_export(spark, data_dir) -> tuple[DataFrame, str]:
     """Classify the raw lines once (a written table), then write the cleaned
-    CSV and the quarantine beside it from that copy."""
-    lines = movie_lines(spark, data_dir)
+    CSV and the quarantine beside it from that copy.  Returns the copy and the folder."""
     out = work_dir(spark, "cleaned")
-    raw.classify_raw_lines(lines).write.mode("overwrite").parquet(f"{out}/classified")
+    raw.classify_raw_lines(movie_lines(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/classified")
     classified = spark.read.parquet(f"{out}/classified")
-    cleaned = raw.usable_rows(classified)
-    write_csv(cleaned, f"{out}/cleaned_movies")
-    write_csv(raw.rejected_lines(classified, lines), f"{out}/quarantine")
-    return cleaned, out
+    write_csv(raw.usable_rows(classified), f"{out}/cleaned_movies")
+    write_csv(raw.rejected_lines(classified), f"{out}/quarantine")
+    return classified, out
 
 
 def clean_raw_movie_file(spark, data_dir):
     """Clean the raw export; writes the cleaned CSV and the quarantine beside it."""
-    cleaned, _ = _clean_export(spark, data_dir)
-    return cleaned
+    classified, _ = _clean_export(spark, data_dir)
+    return raw.usable_rows(classified)
 
 
 def quarantine_raw_lines(spark, data_dir):
-    """Raw lines the cleaning job sets aside, with the reason."""
-    return raw.quarantine_raw_lines(movie_lines(spark, data_dir))
+    """Clean the raw export; returns the lines written to the quarantine, with the reason."""
+    classified, _ = _clean_export(spark, data_dir)
+    return raw.rejected_lines(classified)
 
 
 def raw_to_top_grossing(spark, data_dir):
@@ -100,6 +100,29 @@ def raw_to_top_grossing(spark, data_dir):
     return star_plan.top_grossing_movies(loaded.star)
 
 
+def read_raw_export(spark, data_dir):
+    """The raw export as 15 typed fields, without loss; malformed lines are written to a quarantine."""
+    records, _ = _read_export(spark, data_dir)
+    return records
+
+
+def _read_export(spark, data_dir) -> tuple[DataFrame, str]:
+    out = work_dir(spark, "export")
+    raw_fields.split_fields(movie_lines(spark, data_dir)).write.parquet(f"{out}/split")
+    split = spark.read.parquet(f"{out}/split")
+    raw_fields.malformed_lines(split).write.parquet(f"{out}/quarantine")
+    return raw_fields.typed_records(split), out
+
+
+def raw_export_to_dashboards(spark, data_dir):
+    """Raw export -> typed records -> star with repaired dates -> dashboard tables; returns the quarters' top lists."""
+    records, out = _read_export(spark, data_dir)
+    rows = cleaning.with_repaired_dates(raw_fields.as_movie_rows(records))
+    star = load_star(Warehouse(spark, f"{out}/warehouse"), rows, "initial").star
+    reports.write_dashboards(star, f"{out}/dashboards")
+    return spark.read.parquet(f"{out}/dashboards/top_grossing_by_quarter")
+
+
 # --------------------------------------------------------- cleaned movie rows
 
 def clean_text_fields(spark, data_dir):
@@ -147,6 +170,15 @@ def missing_value_profile(spark, data_dir):
     return cleaning.missing_value_profile(movie_rows(spark, data_dir))
 
 
+def infer_column_types(spark, data_dir):
+    """The type of every text column by its values; also writes the rows with these types."""
+    rows, out = movie_rows(spark, data_dir), work_dir(spark, "typed")
+    cleaning.infer_column_types(rows).write.parquet(f"{out}/types")
+    types = spark.read.parquet(f"{out}/types")
+    with_types(rows, types).write.parquet(f"{out}/movie_rows")
+    return types
+
+
 def column_profile(spark, data_dir):
     """Shape of every text column."""
     return cleaning.column_profile(movie_rows(spark, data_dir))
@@ -188,6 +220,15 @@ def build_star_schema(spark, data_dir):
     return load_star(wh, movie_rows(spark, data_dir), "initial").star["fact_movies"]
 
 
+def load_dated_star(spark, data_dir):
+    """Load movie_rows with repaired release dates; returns every fact with its date."""
+    rows = cleaning.with_repaired_dates(movie_rows(spark, data_dir))
+    star = load_star(Warehouse(spark, work_dir(spark, "dated-star")), rows, "initial").star
+    return star["fact_movies"].join(star["dim_date"], "date_id", "left").select(
+        "movie_id", "movie_name", "date_id", "release_label", "full_date", "release_year", "release_month", "quarter",
+        "gross")
+
+
 def load_summary(spark, data_dir):
     """Counts reported by one load of movie_rows into an empty warehouse."""
     return movie_load(spark, data_dir).summary
@@ -248,6 +289,15 @@ def quality_report(spark, data_dir):
     return evaluate_rules(movie_star(spark, data_dir), read_table(spark, data_dir, "quality_rules"))
 
 
+def quality_rule_failures(spark, data_dir):
+    """The rows that break each data-quality rule, written next to the rules' violation counts."""
+    star, rules = movie_star(spark, data_dir), read_table(spark, data_dir, "quality_rules")
+    out = work_dir(spark, "quality")
+    evaluate_rules(star, rules).write.parquet(f"{out}/report")
+    quality_failures(star, rules).write.parquet(f"{out}/failures")
+    return spark.read.parquet(f"{out}/failures")
+
+
 def load_flat_movies(spark, data_dir):
     """Load movie_rows into the flat movies table; returns the table."""
     wh = Warehouse(spark, work_dir(spark, "flat"), {"movies": FLAT_SCHEMA})
@@ -378,18 +428,6 @@ def new_dimension_members(spark, data_dir):
     return incremental.new_dimension_members(movie_star(spark, data_dir), movie_feed(spark, data_dir))
 
 
-def feed_late_rows(spark, data_dir):
-    """Feed rows behind the 24-hour watermark of their delivery batch."""
-    from marquee.streaming.feed import late_rows
-    return late_rows(movie_feed(spark, data_dir))
-
-
-def feed_revision_sessions(spark, data_dir):
-    """Bursts of revisions per movie, split by two quiet hours of arrival time."""
-    from marquee.streaming.feed import revision_sessions
-    return revision_sessions(movie_feed(spark, data_dir))
-
-
 # -------------------------------------------------------- collaboration graph
 
 def collaboration_components(spark, data_dir):

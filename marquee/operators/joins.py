@@ -1,27 +1,10 @@
-"""Join helpers: broadcast only a side whose size has been checked."""
+"""Join helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped to every task; above it the
-# join falls back to a shuffle join chosen by Spark.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
-                    rows: int | None = None) -> DataFrame:
-    """Hint ``df`` for broadcast when it holds at most ``max_rows`` rows.
-
-    ``df`` should be materialised (a written table or a checkpoint) so the
-    count is cheap.  Larger inputs are returned unhinted and Spark plans a
-    shuffle join, which adaptive execution may still turn into a broadcast.
-    """
-    n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def lookup_key(df: DataFrame, dim: DataFrame, value_col: str, name_col: str,
                key_col: str, out_col: str) -> DataFrame:
     """Swap ``value_col`` for the dimension key; a miss gives null, the row stays."""

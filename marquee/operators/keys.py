@@ -19,10 +19,10 @@ over billions of rows.  The approach here:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "__key_bucket"
@@ -35,13 +35,14 @@ def default_buckets(df: DataFrame) -> int:
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
-def _number(df: DataFrame, bucket: Column, order_cols: Sequence, rank_col: str,
-            group_cols: Sequence[str], start, bounded_groups: bool = False) -> DataFrame:
+def _number(df: DataFrame, place: Callable[[DataFrame], DataFrame], order_cols: Sequence, rank_col: str,
+            group_cols: Sequence[str], start, bounded_groups: bool = False,
+            keys: DataFrame | None = None) -> DataFrame:
+    """Number rows by bucket, which ``place`` adds, and by ``order_cols`` within."""
     part = [*group_cols, _BUCKET]
-    bucketed = df.withColumn(_BUCKET, bucket)
     within = Window.partitionBy(*part).orderBy(*order_cols)
-    numbered = bucketed.withColumn(_ROWNUM, F.row_number().over(within))
-    counts = bucketed.groupBy(*part).agg(F.count(F.lit(1)).alias("__n"))
+    numbered = place(df).withColumn(_ROWNUM, F.row_number().over(within))
+    counts = place(df if keys is None else keys).groupBy(*part).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counts.select(*part, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFFSET))
@@ -69,30 +70,30 @@ def quantile_bounds(df: DataFrame, col: str, buckets: int) -> list[float]:
 
 def rank_by_order(df: DataFrame, order_col: str, rank_col: str, *,
                   group_cols: Sequence[str] = (), start=0, buckets: int | None = None,
-                  descending: bool = False, bounded_groups: bool = False) -> DataFrame:
+                  descending: bool = False, bounded_groups: bool = False,
+                  keys: DataFrame | None = None) -> DataFrame:
     """Add ``rank_col`` = start + 1-based position of each row by a numeric key.
 
     Positions are counted within ``group_cols`` when given.  Ties get
-    distinct consecutive numbers in arbitrary order.
+    distinct consecutive numbers in arbitrary order.  ``keys`` may hold the
+    same rows' keys by a cheaper plan, for finding and counting the buckets.
     """
     n = buckets or default_buckets(df)
-    bounds = quantile_bounds(df, order_col, n)
+    bounds = quantile_bounds(df if keys is None else keys, order_col, n)
     key = F.coalesce(F.col(order_col).cast("double"), F.lit(float("-inf")))
     if descending:
         key = -key
         bounds = sorted(-b for b in bounds)
-    if bounds:
-        splits = [float("-inf"), *bounds, float("inf")]
-        keyed = df.withColumn(_ORDER, key)
-        bucketizer = Bucketizer(splits=splits, inputCol=_ORDER, outputCol=_BUCKET,
-                                handleInvalid="keep")
-        keyed = bucketizer.transform(keyed)
-        bucket = F.col(_BUCKET)
-        df2 = keyed.drop(_ORDER)
-    else:
-        df2, bucket = df, F.lit(0.0)
+    bucketizer = Bucketizer(splits=[float("-inf"), *bounds, float("inf")], inputCol=_ORDER, outputCol=_BUCKET,
+                            handleInvalid="keep") if bounds else None
+
+    def place(rows: DataFrame) -> DataFrame:
+        if bucketizer is None:
+            return rows.withColumn(_BUCKET, F.lit(0.0))
+        return bucketizer.transform(rows.withColumn(_ORDER, key)).drop(_ORDER)
+
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    return _number(df2, bucket, [order], rank_col, group_cols, start, bounded_groups)
+    return _number(df, place, [order], rank_col, group_cols, start, bounded_groups, keys)
 
 
 def rank_by_two_keys(df: DataFrame, major_col: str, minor_col: str, rank_col: str, *,
@@ -125,8 +126,11 @@ def dense_ids(df: DataFrame, key_col: str, id_col: str, *, start=0,
     how the input is partitioned.
     """
     n = buckets or default_buckets(df)
-    bucket = F.pmod(F.xxhash64(F.col(key_col)), F.lit(n))
-    return _number(df, bucket, [F.col(key_col)], id_col, group_cols, start,
+
+    def place(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(F.col(key_col)), F.lit(n)))
+
+    return _number(df, place, [F.col(key_col)], id_col, group_cols, start,
                    bounded_groups=bool(group_cols))
 
 

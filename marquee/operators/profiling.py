@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import to_float, trim_whitespace
+from marquee.functions.numbers import PLAIN_NUMERAL
 
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:
@@ -103,3 +104,39 @@ def duplicate_rows(df: DataFrame, cols: Sequence[str], order_col: str) -> DataFr
     return (df.groupBy(*cols)
             .agg(F.min(order_col).alias("first_row"), F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
+
+
+#: Spellings that readers of data files take for a missing value, besides the empty one.
+MISSING_VALUES = ("NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null", "None", "NaN", "nan", "-NaN",
+                  "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
+
+
+def infer_types(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The type of each text column, from all of its values.
+
+    Returns column_name, inferred_type and the number of missing values,
+    integers, decimals and texts.  One text makes a column STRING, else one
+    decimal DOUBLE, else it is BIGINT; a column without values is STRING.
+    """
+    cells = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), trim_whitespace(c).alias("value")) for c in columns])).alias("cell"))
+    value = F.col("cell.value")
+    kind = (F.when(value.isNull() | value.isin("", *MISSING_VALUES), "missing")
+            .when(value.rlike(r"^[+-]?[0-9]+$") & value.try_cast("bigint").isNotNull(), "integers")
+            .when(value.rlike(PLAIN_NUMERAL) | value.rlike("^[+-]?(?i:inf|infinity)$"), "decimals").otherwise("texts"))
+    kinds = ("missing", "integers", "decimals", "texts")
+    counts = (cells.select("cell.column_name", kind.alias("kind")).groupBy("column_name")
+              .agg(*[F.count_if(F.col("kind") == k).alias(k) for k in kinds]))
+    listed = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    whole = listed.join(counts, "column_name", "left").fillna(0, list(kinds))
+    inferred = (F.when((F.col("texts") > 0) | (F.col("integers") + F.col("decimals") == 0), "STRING")
+                .when(F.col("decimals") > 0, "DOUBLE").otherwise("BIGINT"))
+    return whole.select("column_name", inferred.alias("inferred_type"), *kinds)
+
+
+def with_types(df: DataFrame, types: DataFrame) -> DataFrame:
+    """Give text columns the types that :func:`infer_types` found; missing values become null."""
+    known = {r.column_name: r.inferred_type for r in types.select("column_name", "inferred_type").collect()}
+    trimmed = {c: trim_whitespace(c) for c in known}
+    return df.withColumns({c: F.when(~trimmed[c].isin("", *MISSING_VALUES),
+                                     F.col(c) if t == "STRING" else trimmed[c].try_cast(t)) for c, t in known.items()})

@@ -7,8 +7,6 @@ name-variant detection, and the profiles behind the cleaning decisions.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +18,7 @@ from marquee.functions import (
 from marquee.operators.dimensions import union_role_members
 from marquee.operators.profiling import (
     column_profile as profile_columns, column_value_counts as value_counts_by_column,
-    duplicate_rows, missing_value_profile as missing_profile,
+    duplicate_rows, infer_types, missing_value_profile as missing_profile,
 )
 from marquee.plans.schema import MOVIE_COLUMNS, NOT_MENTIONED
 
@@ -76,13 +74,11 @@ def repair_release_dates(rows: DataFrame) -> DataFrame:
             .select("src_row", "release_label", "r.repaired_label", "r.full_date"))
 
 
-def name_normal_form(name: str | None) -> str | None:
-    """Compatibility-decomposed, mark-free, case-folded, single-spaced name."""
-    if name is None:
-        return None
-    decomposed = unicodedata.normalize("NFKD", name)
-    bare = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return " ".join(bare.casefold().split())
+def with_repaired_dates(rows: DataFrame) -> DataFrame:
+    """The rows with each release label repaired, where one is given; for loading them with full dates."""
+    label = clean_text("release_date")
+    fixed = repair_release_label(label, F.col("release_year"))["repaired_label"]
+    return rows.withColumn("release_date", F.when(label.isNotNull(), fixed))
 
 
 def _normal_form_udf():
@@ -133,6 +129,11 @@ def missing_value_profile(rows: DataFrame) -> DataFrame:
     return missing_profile(rows, MOVIE_COLUMNS, NUMERIC_COLUMNS, NOT_MENTIONED)
 
 
+def infer_column_types(rows: DataFrame) -> DataFrame:
+    """Per text column, the type that its values allow and the counts behind it."""
+    return infer_types(rows, MOVIE_COLUMNS)
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per text column, value counts, distinct values, lengths and padding."""
     return profile_columns(rows, MOVIE_COLUMNS)

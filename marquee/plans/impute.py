@@ -21,9 +21,9 @@ from marquee.plans.star import Star
 def gross_features(star: Star) -> DataFrame:
     """One row per fact with the model's inputs and its known gross (if any)."""
     f = star["fact_movies"]
-    genres = star.small("dim_genre").select("genre_id", "genre_name")
-    ratings = star.small("dim_rating").select("rating_id", "rating_code")
-    dates = star.small("dim_date").select("date_id", "release_year")
+    genres = star["dim_genre"].select("genre_id", "genre_name")
+    ratings = star["dim_rating"].select("rating_id", "rating_code")
+    dates = star["dim_date"].select("date_id", "release_year")
     joined = (f.join(genres, "genre_id", "left").join(ratings, "rating_id", "left")
               .join(dates, "date_id", "left"))
     budget = F.when(F.col("budget") > 0, F.col("budget"))

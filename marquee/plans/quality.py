@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.plans.schema import TEXT_DIMENSIONS
 from marquee.plans.star import Star
 
 _ROW_KINDS = ("not_null", "accepted_values", "range")
@@ -21,7 +22,9 @@ def _row_test(rule) -> F.Column:
     if rule.rule_kind == "not_null":
         return c.isNull()
     if rule.rule_kind == "accepted_values":
-        return c.isNotNull() & ~c.cast("string").isin(list(rule.accepted_values or []))
+        if rule.accepted_values is None:
+            return F.lit(False)
+        return c.isNotNull() & ~c.cast("string").isin(list(rule.accepted_values))
     low = c < F.lit(rule.min_value) if rule.min_value is not None else F.lit(False)
     high = c > F.lit(rule.max_value) if rule.max_value is not None else F.lit(False)
     return c.isNotNull() & (low | high)
@@ -48,9 +51,9 @@ def quality_report(star: Star, rules: DataFrame) -> DataFrame:
             col = F.col(r.column_name)
             v = (star[r.table_name].where(col.isNotNull()).groupBy(r.column_name).count()
                  .where("count > 1").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("violations")))
-        elif r.rule_kind == "relationship":
+        elif r.rule_kind == "relationship" and r.ref_column:
             ref_table, ref_col = r.ref_column.split(".", 1)
-            ref = star.small(ref_table).select(F.col(ref_col).alias("__ref")).distinct()
+            ref = star[ref_table].select(F.col(ref_col).alias("__ref")).distinct()
             src = star[r.table_name].where(F.col(r.column_name).isNotNull())
             v = src.join(ref, src[r.column_name] == ref["__ref"], "left_anti").agg(
                 F.count(F.lit(1)).alias("violations"))
@@ -65,3 +68,32 @@ def quality_report(star: Star, rules: DataFrame) -> DataFrame:
             .select("rule_id", "table_name", "column_name", "rule_kind", "severity",
                     F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
             .withColumn("passed", F.col("violations") == 0))
+
+
+def quality_failures(star: Star, rules: DataFrame) -> DataFrame:
+    """The rows that break a rule: rule_id, table_name, column_name, severity, row_key.
+
+    row_key is the movie_id of a fact and the member's text in a dimension.
+    There are as many rows per rule as :func:`quality_report` counts.
+    """
+    names = {"fact_movies": "movie_id", "dim_date": "release_label"} | {t: n for t, _, n, _ in TEXT_DIMENSIONS}
+    listed = rules.collect()  # configuration, a handful of rows
+    found = rules.sparkSession.createDataFrame([], "rule_id bigint, row_key string")
+    for table in sorted({r.table_name for r in listed}):
+        key = F.col(names[table]).cast("string").alias("row_key")
+        own = [r for r in listed if r.table_name == table]
+        if tests := [F.when(_row_test(r), F.lit(r.rule_id).cast("bigint")) for r in own if r.rule_kind in _ROW_KINDS]:
+            broken = star[table].select(F.explode(F.array_compact(F.array(*tests))).alias("rule_id"), key)
+            found = found.unionByName(broken)
+        for r in own:
+            rows = star[table].where(F.col(r.column_name).isNotNull()).select(F.col(r.column_name).alias("value"), key)
+            if r.rule_kind == "unique":
+                broken = rows.join(rows.groupBy("value").count().where("count > 1"), "value", "left_semi")
+            elif r.rule_kind == "relationship" and r.ref_column:
+                other, column = r.ref_column.split(".", 1)
+                broken = rows.join(star[other].select(F.col(column).alias("value")), "value", "left_anti")
+            else:
+                continue
+            found = found.unionByName(broken.select(F.lit(r.rule_id).cast("bigint").alias("rule_id"), "row_key"))
+    return (found.join(F.broadcast(rules.select("rule_id", "table_name", "column_name", "severity")), "rule_id")
+            .select("rule_id", "table_name", "column_name", "severity", "row_key"))

@@ -12,6 +12,8 @@ narrow stage: scan, project, write.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,8 +42,8 @@ def _present(c: Column) -> Column:
     return F.when(c != "", c)
 
 
-def split_raw_lines(lines: DataFrame) -> DataFrame:
-    """Comma fragments and semicolon pieces of each body line.
+def split_raw_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Comma fragments and semicolon pieces of each body line, after the columns in ``keep``.
 
     A trailing carriage return is dropped; quotes are not honoured.  An
     empty fragment is missing, and so are all of its pieces; absent pieces
@@ -50,13 +52,13 @@ def split_raw_lines(lines: DataFrame) -> DataFrame:
     # Each split is computed once and referenced by name, so the optimiser
     # does not copy the split expression into every piece.
     text = F.regexp_replace("line", "\r$", "")
-    frags = body_lines(lines).select("line_id", F.split(text, ",", -1).alias("frags"))
+    frags = body_lines(lines).select("line_id", *keep, F.split(text, ",", -1).alias("frags"))
     halves = frags.select(
-        "line_id", F.size("frags").cast("int").alias("fragments"),
+        "line_id", *keep, F.size("frags").cast("int").alias("fragments"),
         F.split(_present(F.get("frags", 0)), ";", -1).alias("first"),
         F.split(_present(F.get("frags", 1)), ";", -1).alias("second"))
     return halves.select(
-        "line_id", "fragments",
+        "line_id", *keep, "fragments",
         *[F.get("first", i).alias(n) for i, n in enumerate(RAW_FIRST_PIECES)],
         *[F.get("second", i).alias(n) for i, n in enumerate(RAW_SECOND_PIECES)],
     )
@@ -76,10 +78,11 @@ def _stripped_and_filled(pieces: DataFrame) -> DataFrame:
 def classify_raw_lines(lines: DataFrame) -> DataFrame:
     """Split, stripped and filled body lines with ``reason`` (null for usable lines).
 
-    Jobs that need both the cleaned rows and the quarantine write this once
-    and take both from the written copy.
+    Rejected lines carry their exact text in ``line``.  Jobs that need both
+    the cleaned rows and the quarantine write this once and take both from
+    the written copy.
     """
-    df = _stripped_and_filled(split_raw_lines(lines))
+    df = _stripped_and_filled(split_raw_lines(lines, keep=("file_name", "line_no", "line")))
     bad_number = (
         (F.col("release_year").isNotNull() & ~is_integer_literal("release_year"))
         | ~is_integer_literal("budget")
@@ -87,7 +90,7 @@ def classify_raw_lines(lines: DataFrame) -> DataFrame:
     )
     reason = (F.when(F.col("fragments") > MAX_FRAGMENTS, F.lit("too_many_fields"))
               .when(bad_number, F.lit("bad_number")))
-    return df.withColumn("reason", reason)
+    return df.withColumn("reason", reason).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
 
 def clean_raw_movies(lines: DataFrame) -> DataFrame:
@@ -112,13 +115,13 @@ def usable_rows(classified: DataFrame) -> DataFrame:
 
 def quarantine_raw_lines(lines: DataFrame) -> DataFrame:
     """Body lines the cleaning job rejects, with the reason and the exact line."""
-    return rejected_lines(classify_raw_lines(lines), lines)
+    return rejected_lines(classify_raw_lines(lines))
 
 
-def rejected_lines(classified: DataFrame, lines: DataFrame) -> DataFrame:
+def rejected_lines(classified: DataFrame) -> DataFrame:
     """The original lines that classification rejected, with the reason."""
-    reasons = classified.where(F.col("reason").isNotNull()).select("line_id", "reason")
-    return lines.join(reasons, "line_id").select("line_id", "file_name", "line_no", "line", "reason")
+    return (classified.where(F.col("reason").isNotNull())
+            .select("line_id", "file_name", "line_no", "line", "reason"))
 
 
 def cleaned_as_text(cleaned: DataFrame) -> DataFrame:

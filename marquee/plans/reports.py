@@ -25,11 +25,11 @@ def known(col: str) -> Column:
 
 
 def _dates(star: Star, *cols: str) -> DataFrame:
-    return star.small("dim_date").select("date_id", *cols)
+    return star["dim_date"].select("date_id", *cols)
 
 
 def _names(star: Star, table: str, key: str, name: str, alias: str | None = None) -> DataFrame:
-    df = star.small(table).select(F.col(key), F.col(name).alias(alias or name))
+    df = star[table].select(F.col(key), F.col(name).alias(alias or name))
     return df
 
 
@@ -151,7 +151,7 @@ def frequent_director_star_pairs(star: Star, min_movies: int = 3) -> DataFrame:
            .groupBy("director_id", "star_id")
            .agg(F.count(F.lit(1)).alias("movies"), F.sum(known("gross")).alias("total_gross"))
            .where(F.col("movies") >= min_movies))
-    people = star.small("dim_person")
+    people = star["dim_person"]
     named = (per.join(people.select(F.col("person_id").alias("director_id"), F.col("person_name").alias("director")), "director_id")
              .join(people.select(F.col("person_id").alias("star_id"), F.col("person_name").alias("star")), "star_id"))
     return named.where((F.col("director") != NOT_MENTIONED) & (F.col("star") != NOT_MENTIONED)).select(
@@ -163,7 +163,8 @@ def company_share_by_year(star: Star) -> DataFrame:
     facts = (star["fact_movies"].where(known("gross").isNotNull())
              .join(_dates(star, "release_year"), "date_id").where(F.col("release_year").isNotNull()))
     per = facts.groupBy("release_year", "company_id").agg(F.sum("gross").alias("gross"))
-    with_total = per.withColumn("year_gross", F.sum("gross").over(Window.partitionBy("release_year")))
+    years = per.groupBy("release_year").agg(F.sum("gross").alias("year_gross"))
+    with_total = per.join(F.broadcast(years), "release_year")  # a row per year
     named = with_total.join(_names(star, "dim_company", "company_id", "company_name"), "company_id")
     return _without_fill(named, "company_name").select(
         "release_year", "company_name", "gross", (F.col("gross") / F.col("year_gross")).alias("share"))
@@ -222,3 +223,21 @@ def approx_gross_quantiles(star: Star, accuracy: int = 10000) -> DataFrame:
     return per.join(_names(star, "dim_genre", "genre_id", "genre_name"), "genre_id").select(
         "genre_name", "movies", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
         F.col("q")[2].alias("p99"))
+
+
+#: The dashboards that are published after a load, by table name.
+DASHBOARDS = {
+    "top_grossing_by_year": lambda star: top_grossing_by_period(star, "year"),
+    "top_grossing_by_quarter": lambda star: top_grossing_by_period(star, "quarter"),
+    "genre_average_score": genre_average_score,
+    "budget_vs_gross": budget_vs_gross,
+    "company_performance": company_performance,
+    "director_trends": lambda star: person_trends(star, "director"),
+    "star_trends": lambda star: person_trends(star, "star"),
+}
+
+
+def write_dashboards(star: Star, folder: str) -> None:
+    """Write every dashboard as a table of its own below ``folder``."""
+    for name, report in DASHBOARDS.items():
+        report(star).write.mode("overwrite").parquet(f"{folder}/{name}")

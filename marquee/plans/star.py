@@ -12,13 +12,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marquee.functions import clean_text, trim_whitespace
 from marquee.functions.numbers import DECIMAL_NUMERAL
 from marquee.operators.dimensions import (
     date_members, extend_date_dimension, extend_dimensions, split_dimensions,
 )
-from marquee.operators.joins import BROADCAST_ROW_LIMIT, lookup_key, sized_broadcast
+from marquee.operators.joins import lookup_key
 from marquee.operators.keys import max_key, rank_by_order
 from marquee.operators.shaping import (
     add_missing_columns, normalize_headers, rename_if_absent, top_k,
@@ -34,12 +35,10 @@ _TEXT_LOADER_COLUMNS = ("name", "rating", "genre", "released", "director", "writ
 
 
 class Star:
-    """The seven warehouse tables, with size-checked broadcast of dimensions."""
+    """The seven warehouse tables, with their row counts where these are known."""
 
-    def __init__(self, tables: Mapping[str, DataFrame], broadcast_limit: int = BROADCAST_ROW_LIMIT,
-                 sizes: Mapping[str, int] | None = None):
+    def __init__(self, tables: Mapping[str, DataFrame], sizes: Mapping[str, int] | None = None):
         self.tables = dict(tables)
-        self.broadcast_limit = broadcast_limit
         self._sizes: dict[str, int] = dict(sizes or {})
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -50,14 +49,12 @@ class Star:
             self._sizes[name] = self.tables[name].count()
         return self._sizes[name]
 
-    def small(self, name: str) -> DataFrame:
-        """A dimension, hinted for broadcast when its row count is under the limit."""
-        return sized_broadcast(self.tables[name], self.broadcast_limit, rows=self.rows(name))
-
 
 def empty_star(spark: SparkSession) -> Star:
-    return Star({t: spark.createDataFrame([], STAR_SCHEMAS[t]) for t in STAR_TABLES},
-                sizes={t: 0 for t in STAR_TABLES})
+    def none(schema: StructType) -> DataFrame:  # a plan that the optimiser knows to be empty
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).where("false")
+
+    return Star({t: none(STAR_SCHEMAS[t]) for t in STAR_TABLES}, sizes={t: 0 for t in STAR_TABLES})
 
 
 def _start_after(star: Star, table: str, key: str) -> int:
@@ -141,7 +138,7 @@ def fact_values(cleaned: DataFrame, star: Star, keep=()) -> DataFrame:
     f = parse_measures(cleaned)
     for out, col, table in FACT_KEYS:
         key, name = name_of[table]
-        f = lookup_key(f, star.small(table), col, name, key, out)
+        f = lookup_key(f, star[table], col, name, key, out)
     return f.select(
         *[F.col(k) for k in keep],
         F.col("name").alias("movie_name"),
@@ -154,9 +151,14 @@ FACT_VALUE_COLUMNS = tuple(STAR_SCHEMAS["fact_movies"].fieldNames()[1:])
 
 
 def build_fact(cleaned: DataFrame, star: Star, order_col: str, start: int = 0) -> DataFrame:
-    """One fact per cleaned row; ``movie_id`` is ``start`` plus the rank by ``order_col``."""
-    ranked = rank_by_order(cleaned, order_col, "movie_id", start=start)
-    return fact_values(ranked, star, keep=("movie_id",))
+    """One fact per cleaned row; ``movie_id`` is ``start`` plus the rank by ``order_col``.
+
+    Keys are looked up and measures parsed first, so only narrow rows are
+    shuffled for ranking.
+    """
+    values = fact_values(cleaned, star, keep=(order_col,))
+    ranked = rank_by_order(values, order_col, "movie_id", start=start, keys=cleaned)
+    return ranked.select("movie_id", *FACT_VALUE_COLUMNS)
 
 
 def star_increment(rows: DataFrame, existing: Star, order_col: str = "src_row",
@@ -173,28 +175,17 @@ def star_increment(rows: DataFrame, existing: Star, order_col: str = "src_row",
         added = write_dimensions(added)
         for df in held:
             df.unpersist()
-    counts = _concurrent_counts({t: added[t] for t in DIMENSION_TABLES})
-    whole = Star({t: existing[t].unionByName(added[t]) for t in DIMENSION_TABLES},
-                 existing.broadcast_limit,
-                 sizes={t: existing.rows(t) + counts[t] for t in DIMENSION_TABLES})
+    whole = Star({t: existing[t].unionByName(added[t]) for t in DIMENSION_TABLES})
     start = _start_after(existing, "fact_movies", "movie_id")
     added["fact_movies"] = build_fact(cleaned, whole, order_col, start)
     return added
 
 
-def _concurrent_counts(frames: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Row counts of several small, materialised frames, run as concurrent jobs."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    with ThreadPoolExecutor(max_workers=max(1, min(8, len(frames)))) as pool:
-        return dict(zip(frames, pool.map(lambda df: df.count(), frames.values())))
-
-
 def build_star(rows: DataFrame, existing: Star | None = None, order_col: str = "src_row") -> Star:
     """The star after loading ``rows`` into ``existing`` (empty by default)."""
     base = existing or empty_star(rows.sparkSession)
     added = star_increment(rows, base, order_col)
-    return Star({t: base[t].unionByName(added[t]) for t in STAR_TABLES}, base.broadcast_limit)
+    return Star({t: base[t].unionByName(added[t]) for t in STAR_TABLES})
 
 
 # ---------------------------------------------------------------- validation
@@ -241,7 +232,7 @@ def check_star_constraints(star: Star) -> DataFrame:
     fact = star["fact_movies"]
     checks = []
     for out, _, table in FACT_KEYS:
-        ids = (star.small(table).select(F.col(keys[table]).alias(f"__ref_{out}")).distinct()
+        ids = (star[table].select(F.col(keys[table]).alias(f"__ref_{out}")).distinct()
                .withColumn(f"__hit_{out}", F.lit(True)))
         fact = fact.join(ids, fact[out] == ids[f"__ref_{out}"], "left")
         checks.append(F.count_if(F.col(out).isNotNull() & F.col(f"__hit_{out}").isNull()).alias(out))
@@ -257,6 +248,20 @@ class StarValidationError(RuntimeError):
     """Raised when a load breaks a warehouse constraint; nothing is published."""
 
 
+def assert_load_valid(existing: Star, dimensions: Mapping[str, DataFrame], facts: DataFrame) -> DataFrame:
+    """Check the star that a load would publish, without reading the old facts again.
+
+    Those were checked by their own loads, so new ``facts`` are sound when
+    they are among themselves and their ids lie above all old ones.
+    """
+    report = assert_star_valid(Star({**dimensions, "fact_movies": facts}))
+    last = _start_after(existing, "fact_movies", "movie_id")
+    reused = facts.where(F.col("movie_id") <= last).count() if last else 0
+    if reused:
+        raise StarValidationError(f"constraint violations: fact_movies.movie_id.pk={reused}")
+    return report
+
+
 def assert_star_valid(star: Star) -> DataFrame:
     """Run the constraint checks and raise when any is violated."""
     report = check_star_constraints(star).cache()
@@ -285,7 +290,7 @@ def load_summary(input_rows: int, star: Star, facts_inserted: int, spark: SparkS
 # ------------------------------------------------------------------ queries
 
 def _people(star: Star, key: str, name: str) -> DataFrame:
-    return star.small("dim_person").select(F.col("person_id").alias(key), F.col("person_name").alias(name))
+    return star["dim_person"].select(F.col("person_id").alias(key), F.col("person_name").alias(name))
 
 
 def star_join(star: Star) -> DataFrame:
@@ -296,11 +301,11 @@ def star_join(star: Star) -> DataFrame:
     """
     return (
         star["fact_movies"]
-        .join(star.small("dim_genre"), "genre_id")
-        .join(star.small("dim_rating"), "rating_id")
+        .join(star["dim_genre"], "genre_id")
+        .join(star["dim_rating"], "rating_id")
         .join(_people(star, "director_id", "director"), "director_id")
         .join(_people(star, "star_id", "star"), "star_id")
-        .join(star.small("dim_date").select("date_id", "release_year", "quarter"), "date_id")
+        .join(star["dim_date"].select("date_id", "release_year", "quarter"), "date_id")
     )
 
 
@@ -319,10 +324,10 @@ def star_denormalized(star: Star) -> DataFrame:
     """Every fact with all its dimension names; a missing key gives nulls."""
     f = star["fact_movies"]
     for table, key, name, _ in TEXT_DIMENSIONS[:4]:
-        f = f.join(star.small(table).select(key, name), key, "left")
+        f = f.join(star[table].select(key, name), key, "left")
     for role in ("director", "writer", "star"):
         f = f.join(_people(star, f"{role}_id", role), f"{role}_id", "left")
-    f = f.join(star.small("dim_date").select("date_id", "release_label", "full_date"), "date_id", "left")
+    f = f.join(star["dim_date"].select("date_id", "release_label", "full_date"), "date_id", "left")
     return f.select(
         "movie_id", "movie_name", "genre_name", "rating_code", "country_name", "company_name",
         "director", "writer", "star", "release_label", "full_date",

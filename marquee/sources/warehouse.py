@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marquee.plans.schema import DIMENSION_TABLES, STAR_SCHEMAS, STAR_TABLES
-from marquee.plans.star import Star, assert_star_valid, empty_star, load_summary, star_increment
+from marquee.plans.star import Star, assert_load_valid, empty_star, load_summary, star_increment
 from marquee.session import list_folders, make_marker, path_exists
 
 _EMPTY_RUN = "empty"
@@ -173,8 +173,8 @@ def load_star(warehouse: Warehouse, rows: DataFrame, run_id: str,
         staged = {t: warehouse.read_run(t, run_id) for t in STAR_TABLES}
         counts = dict(zip(STAR_TABLES, run_concurrently(lambda t: staged[t].count(), STAR_TABLES)))
         sizes = {t: existing.rows(t) + counts[t] for t in STAR_TABLES}
-        combined = Star({t: existing[t].unionByName(staged[t]) for t in STAR_TABLES}, sizes=sizes)
-        constraints = assert_star_valid(combined)
+        dimensions = {t: existing[t].unionByName(staged[t]) for t in DIMENSION_TABLES}
+        constraints = assert_load_valid(existing, dimensions, staged["fact_movies"])
         warehouse.commit(run_id)
         published = Star(warehouse.star().tables, sizes=sizes)
         inserted = counts["fact_movies"]

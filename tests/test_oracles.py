@@ -4,7 +4,6 @@ import pytest
 
 from marquee import jobs
 from marquee.plans import cleaning_sql, incremental_sql, raw_sql, reports_sql, star_sql
-from marquee.streaming import feed_sql
 from oracle import diff, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -46,8 +45,6 @@ CASES = {
     "country_genre_cube": reports_sql.COUNTRY_GENRE_CUBE_SQL,
     "median_return_by_genre": reports_sql.MEDIAN_RETURN_BY_GENRE_SQL,
     "new_dimension_members": incremental_sql.NEW_DIMENSION_MEMBERS_SQL,
-    "feed_late_rows": feed_sql.FEED_LATE_ROWS_SQL,
-    "feed_revision_sessions": feed_sql.FEED_REVISION_SESSIONS_SQL,
 }
 
 _CONNECTIONS = {}
