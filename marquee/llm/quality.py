@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,18 +88,18 @@ def ngram_weights(docs: DataFrame, labels: DataFrame, trusted: int = 20_000) ->
     good = trusted_sample(labels, trusted).withColumn("is_trusted", F.lit(True))
     flagged = docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left").select("text", "is_trusted")
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for text, is_good in zip(batch["text"], batch["is_trusted"]):
-                found = np.unique(ngram_buckets((text or "").encode("utf-8", "replace")))
+            for text, is_good in zip(*batch.columns):
+                found = np.unique(ngram_buckets((text.as_py() or "").encode("utf-8", "replace")))
                 raw[found] += 1
-                if is_good is True:
+                if is_good.as_py():
                     target[found] += 1
         used = np.flatnonzero(raw)
-        yield pd.DataFrame({"bucket": used, "raw": raw[used], "target": target[used]})
+        yield pa.RecordBatch.from_pydict({"bucket": pa.array(used, pa.int32()), "raw": raw[used], "target": target[used]})
 
-    counts = (flagged.mapInPandas(count, "bucket int, raw long, target long")
+    counts = (flagged.mapInArrow(count, "bucket int, raw long, target long")
               .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())
     raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
     raw[counts["bucket"]], target[counts["bucket"]] = counts["raw"], counts["target"]
@@ -138,11 +139,12 @@ def keep_good(docs: DataFrame, labels: DataFrame, trusted: int = 20_000, min_sco
     """The documents that :func:`assess` keeps, with all their columns."""
     weights = ngram_weights(docs, labels, trusted)
 
-    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch[[passes(t or "", weights, min_score) for t in batch["text"]]]
+            good = [passes(t.as_py() or "", weights, min_score) for t in batch.column("text")]
+            yield batch.filter(pa.array(good, pa.bool_()))
 
-    return docs.mapInPandas(choose, docs.schema)
+    return docs.mapInArrow(choose, docs.schema)
 
 
 def passes(text: str, weights: np.ndarray, min_score: float) -> bool:
