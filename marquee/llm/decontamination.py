@@ -20,7 +20,8 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -188,6 +189,8 @@ def _pass(automaton):
                 spans.append([{"start": a, "end": b} for a, b in hits])
                 items.append(sorted({*names, *(known.names[k] for k in numbers)}))
             yield batch.assign(n_words=counts, hit_spans=spans, hit_items=items)
+        batch = None
+        pa.default_memory_pool().release_unused()  # the worker stays alive for other tasks
 
     return run
 
@@ -211,21 +214,20 @@ def remove_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW
     covered = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     marked = mark_hits(docs, items, window).where(covered <= F.col("n_words") * max_coverage)
     cleaned = marked.withColumn("text", F.when(F.size("hit_spans") == 0, F.col("text"))
-                                .otherwise(_cut(F.col("text"), F.col("hit_spans"))))
+                                .otherwise(without_words(F.col("text"), F.col("hit_spans"))))
     return cleaned.select(docs.columns)
 
 
-@F.pandas_udf(T.StringType())
-def _cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    return pd.Series([without_words(t, [(s["start"], s["end"]) for s in hits]) if len(hits) else t
-                      for t, hits in zip(texts, spans)], dtype=object)
+def without_words(text: Column, spans: Column) -> Column:
+    """The text without the words of the spans (word positions start, end) and what stands between them."""
+    # a text has one gap more than words: gap i stands before word i
+    units = F.arrays_zip(F.split(text, WORD.pattern, -1).alias("gap"),
+                         F.regexp_extract_all(text, F.lit(WORD.pattern), F.lit(0)).alias("word"))
 
+    def left(unit: Column, i: Column) -> Column:
+        inside = F.exists(spans, lambda s: (s["start"] < i) & (i < s["end"]))
+        cut = F.exists(spans, lambda s: (s["start"] <= i) & (i < s["end"]))
+        return F.concat(F.when(inside, "").otherwise(unit["gap"]),
+                        F.when(cut, "").otherwise(F.coalesce(unit["word"], F.lit(""))))
 
-def without_words(text: str, spans: list[tuple[int, int]]) -> str:
-    """The text without the words of the spans and what stands between them."""
-    at = [m.span() for m in WORD.finditer(text)]
-    parts, done = [], 0
-    for start, end in spans:
-        parts.append(text[done:at[start][0]])
-        done = at[end - 1][1]
-    return "".join([*parts, text[done:]])
+    return F.array_join(F.transform(units, left), "")

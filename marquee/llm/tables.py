@@ -26,7 +26,7 @@ def map_texts(df: DataFrame, key: str, text: str, schema: str,
               rows: Callable[[list, list[str]], dict[str, list]]) -> DataFrame:
     """Apply ``rows`` to slices of (keys, texts); a null text counts as an empty one.
 
-    Slices hold at most about 8 MB of text (one text at least), whatever the
+    Slices hold at most about 4 MB of text (one text at least), whatever the
     length of the rows.  ``rows`` returns columns of ``schema``.  Workers stay
     alive between tasks, so each task gives its unused memory back at its end.
     """
@@ -46,7 +46,7 @@ def map_texts(df: DataFrame, key: str, text: str, schema: str,
     return df.select(df[key], df[text]).mapInArrow(run, target)
 
 
-def slices(batch: pa.RecordBatch, max_bytes: int = 8 << 20, text: int = 1) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, max_bytes: int = 4 << 20, text: int = 1) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds at most ``max_bytes`` of text, or one row."""
     size, start = 0, 0
     lengths = pa.compute.fill_null(pa.compute.binary_length(batch.column(text)), 0).to_pylist()
