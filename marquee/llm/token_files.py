@@ -103,7 +103,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         shard = TaskContext.get().partitionId()
         name = f"tokens-{shard:06d}-{uuid.uuid4().hex}.zst"
         store_of, path = store(folder)
-        ordered = (part for batch in batches for part in slices(batch))
+        ordered = (part for batch in batches for part in slices(batch, 16 << 20))  # larger slices repeat fewer words
         if (first := next(ordered, None)) is None:
             return
         with store_of.open_output_stream(f"{path}/{name}", compression=None) as out:
