@@ -1,8 +1,8 @@
 """Secrets in texts: known shapes, then entropy, all in DataFrame expressions.
 
 Passwords and tokens assigned to a name, cloud access keys and long
-hexadecimal strings are found by their shape.  Any other long string of mixed
-letters and digits is a candidate: a window of ``WINDOW`` characters slides
+hexadecimal strings are found by their shape.  Any other long string of
+letters and digits, or of small and capital letters, is a candidate: a window of ``WINDOW`` characters slides
 over it, and the Shannon entropy of the window is kept up to date from the
 counts of the one character that leaves and the one that enters.  A candidate
 whose most random window passes the limit of its character class is a secret,
@@ -21,15 +21,23 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS = r"AKIA[A-Z0-9]{16,}+"
 HEX = r"[0-9a-f]{24,}+"
 WINDOW = 20
-#: A whole run of at least WINDOW key characters that has letters and digits.
-CANDIDATE = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])"
+#: A whole run of at least WINDOW key characters that has letters and digits, or small and capital letters.
+CANDIDATE = (r"(?<![A-Za-z0-9+/_=-])(?:(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])"
+             r"|(?=[a-z0-9+/_=-]*+[A-Z])(?=[A-Z0-9+/_=-]*+[a-z]))"
              rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}+")
-#: Bits that a window must exceed, by the characters of the candidate: hexadecimal, or any.
-MIN_BITS_HEX, MIN_BITS = 3.0, 3.75
-#: Random-looking strings that are no secrets: UUIDs, dates and paths or names made of words and numbers.
+#: Bits that a window must exceed, by the first class of characters that fits the candidate.  Of random
+#: windows of a class, about one in a thousand has fewer; words followed by a number need more than keys.
+MIN_BITS = ((r"^(?:[0-9a-f]+|[0-9A-F]+)$", 2.7),
+            (r"^[A-Za-z]?[a-z]+[0-9]+$", 3.75),
+            (r"^(?:[a-z0-9+/_=-]+|[A-Z0-9+/_=-]+)$", 3.2),
+            (r"^[A-Za-z+/_=-]+$", 3.4),
+            (r"", 3.45))
+#: Random-looking strings that are no secrets: UUIDs, dates, paths or names made of words and numbers,
+#: and words joined by their capitals.
 ALLOWED = (r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",
            r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T_/-][A-Za-z0-9_-]*)?$",
            r"^[+/_=-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)[+/_=-]+)+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)?$",
+           r"^[a-z]*+(?:[+/_=-]++[a-z]*+|(?=[A-Z][a-z]*?[aeiouy]|[AEIOUY])[A-Z][a-z]++)*+$",
            r"(?i)example|placeholder|changeme|x{6}|0{8}|12345678")
 MASK = "[SECRET]"
 
@@ -90,7 +98,7 @@ def _is_random(value: Column) -> Column:
     allowed = F.lit(False)
     for shape in ALLOWED:
         allowed = allowed | value.rlike(shape)
-    least = F.when(value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), MIN_BITS_HEX).otherwise(MIN_BITS)
+    least = F.coalesce(*[F.when(value.rlike(shape), bits) for shape, bits in MIN_BITS])
     return F.when(allowed, False).otherwise(most_bits(value) > least)
 
 

@@ -51,6 +51,19 @@ def test_entropy_finds_random_strings_only_and_masking_keeps_the_rest(spark):
     assert texts[12].startswith("new [SECRET] but 550e8400-") and texts[5] == "x" * 300_000 and texts[1] is None
 
 
+def test_random_keys_of_every_alphabet_are_found_and_names_are_not(spark):
+    rnd = random.Random(11)
+    small, capital, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    alphabets = [small + digits, capital + digits, small + capital, small + capital + digits]
+    keys = ["".join(rnd.choices(a, k=20)) for a in alphabets for _ in range(500)]
+    names = ["internationalization2", "Donaudampfschifffahrtsgesellschaft", "firstNameAndLastNameOfPerson",
+             "/wiki/Main/SomeLongArticleName"]
+    found = secrets.find_secrets(documents(spark, enumerate(keys + names))).where("spans != ''")
+    ids = {r.doc_id for r in found.select("doc_id").collect()}
+    assert len(ids) >= 0.99 * len(keys) and max(ids) < len(keys)
+    assert all(sum(k * 500 <= i < k * 500 + 500 for i in ids) >= 490 for k in range(len(alphabets)))
+
+
 def test_window_entropy_equals_the_definition(spark):
     from collections import Counter
     from math import log2
