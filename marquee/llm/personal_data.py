@@ -49,18 +49,41 @@ _DISGUISE = re.compile(
     rf"(?P<dot>{_DOT})|(?P<at> ?[\[({{<] ?(?:{_AT}|@) ?[\])}}>] ?| (?:{_AT}) (?=[a-z0-9-]+{_DOT})| @ ?|(?<=[a-z0-9])@ )"
     rf"|(?P<digit>(?<!\w)(?:{_WORD})(?!\w))|(?P<plus>(?<!\w)plus (?=[0-9]|(?:{_WORD})(?!\w)))"
     r"|(?P<hidden>[­​-‏⁠﻿]+)", re.IGNORECASE)
-#: A text without any of these, without a run of spelled digits and without characters of other scripts has no disguise.
+#: A text without any of these, without a spelled digit beside another digit and without characters of other scripts
+#: has no disguise.
 _CUES = (*(f"{left}{gap}{word}" for left in "[({<" for gap in ("", " ") for word in ("at", "arroba", "arobase", "@")),
          *(f"{left}{gap}{word}" for left in "[({<" for gap in ("", " ") for word in ("dot", "punkt", "point", "punto", ".")),
          " dot ", " punkt ", " point ", " punto ", " @", "@ ")
-_OTHER_SCRIPT = re.compile("[­Ͱ-῿​-‏⁠꘠-꯹﻿-～\U00010000-\U0001FBF9]")
+_OTHER_SCRIPT = re.compile("[İıſ­Ͱ-῿​-‏⁠꘠-꯹﻿-～\U00010000-\U0001FBF9]")
+
+
+_TOKEN = re.compile(r"\w+")
+_SPELLED = frozenset(_DIGIT_OF) | {"plus"}
 
 
 def may_be_disguised(text: str) -> bool:
-    """A fast test that lets most texts skip the rewriting."""
+    """A fast test that lets most texts skip the rewriting, but none in which it would find something."""
     low = text.lower()
     return (any(cue in low for cue in _CUES) or not text.isascii() and _OTHER_SCRIPT.search(text) is not None
-            or b"\1" * 6 in bytes(map(_DIGIT_OF.__contains__, low.replace("-", " ").split())))
+            or _has_spelled_number(low))
+
+
+def _has_spelled_number(low: str) -> bool:
+    """Whether a spelled digit or "plus" stands beside another digit, spelled or written, or may be part of an address."""
+    found = _TOKEN.findall(low)
+    spelled = bytes(map(_SPELLED.__contains__, found))
+    at = spelled.find(1)
+    while at >= 0:
+        if (spelled[at + 1:at + 2] == b"\1" or at and found[at - 1][-1].isdigit()
+                or at + 1 < len(found) and found[at + 1][0].isdigit() or "@" in low and not found[at].isascii()):
+            return True
+        at = spelled.find(1, at + 1)
+    return False
+
+
+def _digit(word: str) -> str:
+    """The digit that a word spells, in any letter case (that of dotless i and long s included)."""
+    return _DIGIT_OF[word.lower().translate({0x131: "i", 0x17F: "s", 0x307: None})]
 
 
 def _character_table() -> dict[int, str]:
@@ -128,7 +151,7 @@ class Rewritten:
         for m in _DISGUISE.finditer(folded):
             add(folded[done:m.start()], done, m.start(), False)
             sign = {"dot": ".", "at": "@", "plus": "+", "hidden": ""}.get(m.lastgroup)
-            add(_DIGIT_OF[m[0].lower()] if sign is None else sign, m.start(), m.end(), True)
+            add(_digit(m[0]) if sign is None else sign, m.start(), m.end(), True)
             done = m.end()
         add(folded[done:], done, len(folded), False)
         self.text = "".join(parts)

@@ -102,12 +102,25 @@ def test_plain_personal_data_matches_the_patterns():
     ("j.doe (at) mail [dot] example.org!", "email", "j.doe (at) mail [dot] example.org"),
     ("mail jоhn@exаmple.com", "email", "jоhn@exаmple.com"),  # Cyrillic letters
     ("call five five five zero one two three four five six", "phone", "five five five zero one two three four five six"),
+    ("call plus 49 171 2345678", "phone", "plus 49 171 2345678"),
+    ("call zero one seven one 2345678 now", "phone", "zero one seven one 2345678"),
+    ("call 0171 23 four 5678", "phone", "0171 23 four 5678"), ("SİX 234 567 8901", "phone", "SİX 234 567 8901"),
     ("look at example.com", None, None), ("un un un un un un un un un un un", None, None), ("", None, None)])
 def test_disguised_personal_data(text, kind, found):
     spans = personal_data.disguised_spans(text, personal_data.plain_spans(text))
     assert [(personal_data.KINDS[k], text[a:b]) for a, k, b in spans] == ([(kind, found)] if kind else [])
 
 
+def test_no_text_with_a_disguise_skips_the_rewriting(monkeypatch):
+    rnd = random.Random(12)
+    parts = ["one", "Fünf", "un", "plus", "23", "4567", "89012345", " ", " ", " ", "-", ".", "(", "\"", ",", "a", "@", "dot", "at"]
+    texts = ["".join(rnd.choices(parts, k=rnd.randint(3, 16))) for _ in range(30_000)]
+    quick = [personal_data.disguised_spans(t, personal_data.plain_spans(t)) for t in texts]
+    monkeypatch.setattr(personal_data, "may_be_disguised", lambda text: True)
+    assert quick == [personal_data.disguised_spans(t, personal_data.plain_spans(t)) for t in texts]
+    assert sum(map(bool, quick)) > 100
+
+
 def test_personal_data_of_odd_rows(spark):
     rows = personal_data.find_personal_data(documents(spark, ODD)).collect()
     assert len(rows) == len(ODD) and all(r.spans == "" and r.n_email == 0 for r in rows)
