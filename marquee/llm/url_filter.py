@@ -1,12 +1,12 @@
 """URL filtering: written rules, then a template tree learned from labelled pages.
 
-The paths of each host form a tree of segments.  A segment that varies (it
-holds a digit, or its parent has many different children) becomes a wildcard,
-so a few templates stand for all pages of a host.  Sibling templates whose
-share of good pages doesn't differ significantly from that of all siblings
-together are merged and judged by the common figures, the others by their own.
-A template is rejected when its purity, smoothed towards the share of good
-pages overall, is too low.
+The paths of each host form a tree of segments, in which segments that hold a
+digit are wildcards.  Branches whose share of good pages doesn't differ
+significantly from that of their parent are merged into the template above
+them, at every level and up to the whole host, and are judged by the common
+figures.  Of the others, siblings that differ from their parent in the same way
+form one template, and those that differ from these too are judged by their own.  A template is rejected when its purity, smoothed
+towards that of the template above, is too low.
 """
 
 from __future__ import annotations
@@ -20,13 +20,13 @@ from marquee.llm.tables import saved
 
 #: Segments of a path that the tree tells apart; what lies deeper falls together.
 DEPTH = 4
-#: More different children than this are one wildcard.
-MAX_CHILDREN = 32
-#: Pages that the overall share counts for when a template's purity is smoothed.
+#: Pages that the share above a template counts for when its purity is smoothed.
 PRIOR_PAGES = 20
 MIN_PURITY = 0.5
-#: Standard errors from which on a template's share of good pages is its own.
+#: Standard errors, and labelled pages, from which on a branch can differ from its parent.
 SIGNIFICANT = 2.0
+LEAST_PAGES = 5
+CHAIN = "array<struct<depth:int,step:int,template:bigint>>"
 
 
 def host(url: Column) -> Column:
@@ -54,67 +54,94 @@ def fitting_rule(rules: Sequence[tuple[str, str]]) -> Column:
     return found
 
 
-def _shape() -> Column:
+def _segments() -> Column:
     """The segments of ``path`` with those that hold a digit as wildcards, down to DEPTH."""
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    return F.array_join(F.transform(F.slice(segments, 1, DEPTH), lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s)), "/")
-
-
-def _generalised(shapes: DataFrame) -> DataFrame:
-    """Add ``template`` to shapes: segments with too many siblings become wildcards, from the top down."""
-    out = shapes.withColumn("template", F.split("shape", "/"))
-    for level in range(1, DEPTH + 1):
-        out = _with_wildcards(out, level)
-    return out.select("host", "shape", "good", "bad",
-                      F.array_join(F.slice("template", 1, F.size("template") - 1), "/").alias("parent"),
-                      F.array_join("template", "/").alias("template"))
-
-
-def _with_wildcards(shapes: DataFrame, level: int) -> DataFrame:
-    """Make segment ``level`` a wildcard wherever what stands above it has too many children."""
-    placed = shapes.withColumn("above", F.array_join(F.slice("template", 1, level - 1), "/"))
-    children = placed.groupBy("host", "above").agg(
-        F.approx_count_distinct(F.get("template", F.lit(level - 1))).alias("children"))
-
-    def segment(value: Column, at: Column) -> Column:
-        return F.when((at == level - 1) & (F.col("children") > MAX_CHILDREN), "*").otherwise(value)
-
-    grown = placed.join(children, ["host", "above"]).withColumn("template", F.transform("template", segment))
-    return saved(grown.drop("children", "above"), "url-templates")
-
-
-def judge_templates(shapes: DataFrame) -> DataFrame:
-    """Judge shapes (host, shape, good, bad: labelled pages) by their templates: host, shape, template, purity."""
-    grown = _generalised(shapes)
-    own = grown.groupBy("host", "parent", "template").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
-    level = own.groupBy("host", "parent").agg(F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"))
-    overall = own.agg(((F.sum("good") + 1) / (F.sum("good") + F.sum("bad") + 1)).alias("prior"))
-    n, total = F.col("good") + F.col("bad"), F.col("all_good") + F.col("all_bad")
-    share = F.try_divide("all_good", total)
-    error = F.sqrt(F.try_divide(share * (1 - share), n))
-    apart = F.coalesce(F.abs(F.try_divide(F.col("good"), n) - share) > SIGNIFICANT * error, F.lit(False))
-    good = F.when(apart, F.col("good")).otherwise(F.col("all_good"))
-    count = F.when(apart, n).otherwise(total)
-    judged = (own.join(level, ["host", "parent"]).join(F.broadcast(overall))  # one row
-              .select("host", "parent", "template",
-                      ((good + PRIOR_PAGES * F.coalesce("prior", F.lit(1.0))) / (count + PRIOR_PAGES)).alias("purity")))
-    return grown.join(judged, ["host", "parent", "template"]).select("host", "shape", "template", "purity")
+    return F.transform(F.slice(segments, 1, DEPTH), lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
 
 
+def _branches() -> Column:
+    """Keys of the branches that lead to a page, from its host down: hashes of all ``segments`` so far."""
+    return F.aggregate("segments", F.array(F.xxhash64("host")),
+                       lambda known, s: F.concat(known, F.array(F.xxhash64(F.element_at(known, -1), s))))
+
+
+def _distinct_branches(shapes: DataFrame) -> DataFrame:
+    """(branch, step, template): templates of the branches that differ from their parents.
+
+    Step 0 is the template that a branch shares with siblings on the same side
+    of the parent's share, step 1 its own, if it differs from the shared one.
+    """
+    labelled = shapes.where("good + bad > 0").select(F.posexplode("branches").alias("depth", "branch"), "branches",
+                                                     "good", "bad")
+    counts = saved(labelled.withColumn("parent", F.get("branches", F.col("depth") - 1)).groupBy("branch")
+                   .agg(F.first("parent").alias("parent"), F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+                   .where(F.col("good") + F.col("bad") >= LEAST_PAGES), "url-branches")
+    above = counts.select(F.col("branch").alias("parent"), (F.col("good") / (F.col("good") + F.col("bad"))).alias("share"))
+    n = F.col("good") + F.col("bad")
+    apart = F.abs(F.col("good") / n - F.col("share")) > SIGNIFICANT * F.sqrt(F.col("share") * (1 - F.col("share")) / n)
+    differing = counts.join(above, "parent").where(apart).withColumn(
+        "template", F.xxhash64("parent", F.col("good") / n > F.col("share"))).drop("share")
+    sides = differing.groupBy("template").agg((F.sum("good") / F.sum(n)).alias("share"))
+    own = F.when(apart, F.array(F.col("template"), F.col("branch"))).otherwise(F.array("template"))
+    return differing.join(sides, "template").select("branch", F.posexplode(own).alias("step", "template"))
+
+
+def _smoothed(above: Column, level: Column, overall: Column) -> Column:
+    """The purity of a template (good, bad) below one of purity ``above``.
+
+    It is drawn towards the template above or the overall share, whichever is
+    nearer to its own share: a branch that differs from its siblings is not
+    held back by them.
+    """
+    n = level["good"] + level["bad"]
+    own = F.coalesce(F.try_divide(level["good"], n), above)
+    target = F.when(F.abs(own - above) <= F.abs(own - overall), above).otherwise(overall)
+    return (level["good"] + PRIOR_PAGES * target) / (n + PRIOR_PAGES)
+
+
+def judge_branches(shapes: DataFrame) -> DataFrame:
+    """Judge shapes (leaf, branches, good, bad: labelled pages): leaf, depth of its template, purity."""
+    overall = shapes.agg(((F.coalesce(F.sum("good"), F.lit(0)) + 1)
+                          / (F.coalesce(F.sum("good") + F.sum("bad"), F.lit(0)) + 1)).alias("overall"))
+    own = saved(_distinct_branches(shapes), "url-templates")
+    below = (shapes.select("leaf", F.posexplode("branches").alias("depth", "branch")).where("depth > 0")
+             .join(own, "branch").groupBy("leaf")
+             .agg(F.array_sort(F.collect_list(F.struct("depth", "step", "template"))).alias("below")))
+    host = F.array(F.struct(F.lit(0).alias("depth"), F.lit(0).alias("step"), F.get("branches", F.lit(0)).alias("template")))
+    placed = saved(shapes.join(below, "leaf", "left")
+                   .select("leaf", "good", "bad", F.concat(host, F.coalesce("below", F.array().cast(CHAIN))).alias("chain"))
+                   .withColumn("template", F.element_at("chain", -1)["template"]), "url-shapes-placed")
+    pools = placed.groupBy("template").agg(F.first("chain").alias("chain"), F.sum("good").alias("good"),
+                                           F.sum("bad").alias("bad"))
+    counts = pools.select(F.col("template").alias("above"), "good", "bad")
+    levels = (pools.select("template", F.posexplode("chain").alias("level", "at"))
+              .select("template", "level", F.col("at")["template"].alias("above"))
+              .join(counts, "above", "left").groupBy("template")
+              .agg(F.array_sort(F.collect_list(F.struct("level", F.coalesce("good", F.lit(0)).alias("good"),
+                                                        F.coalesce("bad", F.lit(0)).alias("bad")))).alias("levels")))
+    purity = F.aggregate("levels", F.col("overall"), lambda above, level: _smoothed(above, level, F.col("overall")))
+    judged = levels.join(F.broadcast(overall)).select("template", purity.alias("purity"))  # one row
+    return placed.join(judged, "template").select("leaf", F.element_at("chain", -1)["depth"].alias("depth"), "purity")
+
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     """Judge every page (page_id, url) by the rules (rule, verdict), else by its template.
 
     ``labels`` holds page_id and good (boolean) for some pages.  Returns per
     row of ``pages``: page_id, host, path, rule (null where none fits),
-    verdict (allow or block), template and purity.  A null url or one without
-    ``://`` has an empty host and path and is judged like any other template.
+    verdict (allow or block), template (the branch of the host that the page is
+    judged by; empty for the whole host) and purity.  A null url or one without
+    ``://`` has an empty host and path and is judged like any other.
     """
     parts = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
-    shaped = parts.withColumn("shape", _shape())
+    shaped = (parts.withColumn("segments", _segments()).withColumn("branches", _branches())
+              .withColumn("leaf", F.element_at("branches", -1)))
     known = labels.where("page_id is not null and good is not null").groupBy("page_id").agg(F.min("good").alias("good"))
-    shapes = saved(shaped.select("page_id", "host", "shape").join(known, "page_id", "left").groupBy("host", "shape")
-                   .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")), "url-shapes")
+    shapes = saved(shaped.select("page_id", "leaf", "branches").join(known, "page_id", "left").groupBy("leaf")
+                   .agg(F.first("branches").alias("branches"), F.count_if("good").alias("good"),
+                        F.count_if(~F.col("good")).alias("bad")), "url-shapes")
     learned = F.when(F.col("purity") < MIN_PURITY, "block").otherwise("allow")
-    return (shaped.join(judge_templates(shapes), ["host", "shape"], "left").withColumn("fit", fitting_rule(rules))
+    template = F.array_join(F.slice("segments", F.lit(1), F.col("depth")), "/").alias("template")
+    return (shaped.join(judge_branches(shapes), "leaf", "left").withColumn("fit", fitting_rule(rules))
             .select("page_id", "host", "path", F.col("fit")["rule"].alias("rule"),
-                    F.coalesce(F.col("fit")["verdict"], learned).alias("verdict"), "template", "purity"))
+                    F.coalesce(F.col("fit")["verdict"], learned).alias("verdict"), template, "purity"))

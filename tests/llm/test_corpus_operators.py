@@ -169,6 +169,24 @@ def test_url_rules_and_learned_templates(spark):
     assert url_filter.judge_urls(pages, labels.limit(0), rules).where("verdict = 'allow'").count() == len(urls) - 1
 
 
+def verdicts_of(spark, pages):
+    """Verdicts by url of labelled pages (url, good)."""
+    urls = spark.createDataFrame([(i, u) for i, (u, _) in enumerate(pages)], "page_id long, url string")
+    labels = spark.createDataFrame([(i, g) for i, (_, g) in enumerate(pages) if g is not None], "page_id long, good boolean")
+    return {pages[r.page_id][0]: r.verdict for r in url_filter.judge_urls(urls, labels, []).collect()}
+
+
+def test_branches_of_a_host_are_judged_together_unless_they_differ(spark):
+    good = [(f"http://good.com/{i}", True) for i in range(120)]
+    small = [(f"http://small.com/{lang}/{i}", False) for lang in ("en", "de", "fr", "es") for i in range(10)]
+    bad = [(f"http://bad.com/s{chr(97 + k)}/{i}", False) for k in range(8) for i in range(20)]
+    apart = [(f"http://bad.com/news/{i}", True) for i in range(20)]
+    beside = [(f"http://large.com/{lang}/{i}", False) for lang in ("en", "de", "fr", "es") for i in range(10)]
+    large = [(f"http://large.com/wiki/{i}", True) for i in range(300)]
+    got = verdicts_of(spark, good + small + bad + apart + beside + large)
+    assert {u for u, v in got.items() if v == "block"} == {u for u, _ in small + bad + beside}
+
+
 def test_main_text_of_marked_and_unmarked_pages(spark):
     noise = '<nav><a href="/">Home</a></nav><div class="ad">Buy this wonderful thing today, it is cheap.</div>'
     marked = (f"<html><head><title>T</title><script>x='</p>'</script></head><body>{noise}<article><h1>Title</h1>"
