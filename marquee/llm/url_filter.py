@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from marquee.llm.tables import saved
 
-#: Segments of a path that the tree tells apart; what lies deeper falls together.
-DEPTH = 4
 #: Pages that the share above a template counts for when its purity is smoothed.
 PRIOR_PAGES = 20
 MIN_PURITY = 0.5
@@ -55,9 +53,9 @@ def fitting_rule(rules: Sequence[tuple[str, str]]) -> Column:
 
 
 def _segments() -> Column:
-    """The segments of ``path`` with those that hold a digit as wildcards, down to DEPTH."""
+    """The segments of ``path`` with those that hold a digit as wildcards."""
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    return F.transform(F.slice(segments, 1, DEPTH), lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
+    return F.transform(segments, lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
 
 
 def _branches() -> Column:

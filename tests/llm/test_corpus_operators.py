@@ -187,6 +187,14 @@ def test_branches_of_a_host_are_judged_together_unless_they_differ(spark):
     assert {u for u, v in got.items() if v == "block"} == {u for u, _ in small + bad + beside}
 
 
+def test_deep_sections_and_those_among_many_keep_their_verdicts(spark):
+    deep = [(f"http://deep.com/a/b/c/d/{'spam' if i % 2 else 'news'}/{i}", i % 2 == 0) for i in range(100)]
+    names = [f"{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(60)]
+    wide = [(f"http://wide.com/{name}/{i}", name != "ca") for name in names for i in range(20)]
+    got = verdicts_of(spark, deep + wide)
+    assert {u for u, v in got.items() if v == "block"} == {u for u, good in deep + wide if not good}
+
+
 def test_main_text_of_marked_and_unmarked_pages(spark):
     noise = '<nav><a href="/">Home</a></nav><div class="ad">Buy this wonderful thing today, it is cheap.</div>'
     marked = (f"<html><head><title>T</title><script>x='</p>'</script></head><body>{noise}<article><h1>Title</h1>"
