@@ -145,6 +145,18 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 def mask_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """Replace each secret by ``MASK``, wherever the text repeats it; everything else stays as it is."""
     found = with_secrets(docs, text, "__secrets")
-    strings = F.array_distinct(F.transform("__secrets", lambda s: s["matched"]))
-    masked = F.aggregate(strings, F.col(text), lambda t, s: F.replace(t, s, F.lit(MASK)))
+
+    def mask(state: Column, s: Column) -> Column:
+        between = F.substring(F.col(text), state["at"] + 1, s["start"] - state["at"])
+        # overlapping secrets share one mask
+        new = F.when(s["start"] >= state["at"], F.concat(state["done"], between, F.lit(MASK))).otherwise(state["done"])
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), new.alias("done"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+    by_place = F.aggregate("__secrets", start, mask, lambda state: F.concat(
+        state["done"], F.substring(F.col(text), state["at"] + 1, F.char_length(F.col(text)))))
+    # repeats that are no secrets by their place, the longest first: one may be the start of another
+    strings = F.array_sort(F.array_distinct(F.transform("__secrets", lambda s: s["matched"])),
+                           lambda a, b: F.char_length(b) - F.char_length(a))
+    masked = F.aggregate(strings, by_place, lambda t, s: F.replace(t, s, F.lit(MASK)))
     return found.withColumn(text, F.when(F.size("__secrets") > 0, masked).otherwise(F.col(text))).select(docs.columns)

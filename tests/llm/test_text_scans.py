@@ -51,6 +51,13 @@ def test_entropy_finds_random_strings_only_and_masking_keeps_the_rest(spark):
     assert texts[12].startswith("new [SECRET] but 550e8400-") and texts[5] == "x" * 300_000 and texts[1] is None
 
 
+def test_secrets_that_begin_or_overlap_others_are_masked_whole(spark):
+    docs = documents(spark, [(1, "é😀 password=hunter2, password=hunter2024; end"),
+                             (2, "AKIA" + "Q7" * 8 + "TOKEN=abcdefgh, token=abcdef token=abcdef.")])
+    texts = {r.doc_id: r.text for r in secrets.mask_secrets(docs).collect()}
+    assert texts == {1: "é😀 [SECRET], [SECRET]; end", 2: "[SECRET], [SECRET] [SECRET]"}
+
+
 def test_random_keys_of_every_alphabet_are_found_and_names_are_not(spark):
     rnd = random.Random(11)
     small, capital, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
