@@ -14,7 +14,8 @@
 
 A family's comparisons are split into blocks of bounded size, so one huge
 family spreads over many tasks.  A pair at exactly the threshold misses all
-bands with a probability of about 3e-6.
+bands with a probability of about 3e-6, and has an estimate too low to be
+confirmed with one of about 3e-7.
 """
 
 from __future__ import annotations
@@ -37,8 +38,8 @@ BANDS, BAND_ROWS = 42, 6
 PERMUTATIONS = 256
 #: Shingle hashes (8 bytes each) that one block of a family holds, or one node if that has more.
 BLOCK_SHINGLES = 2_000_000
-#: Estimates this far below the threshold are not confirmed: over three standard errors.
-MARGIN = 0.08
+#: Estimates this far below the threshold are not confirmed: over five standard errors.
+MARGIN = 0.14
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(0, 2**31, PERMUTATIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _OFFSETS = _RANDOM.integers(0, 2**32, PERMUTATIONS, dtype=np.uint32)

@@ -5,6 +5,7 @@ import random
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
@@ -81,6 +82,14 @@ def test_similarity_estimates_are_near_the_truth():
         assert near_duplicates.similarities(one, two[None])[0] == pytest.approx(common / (2000 - common), abs=0.12)
 
 
+def test_similar_sets_with_a_low_estimate_are_confirmed():
+    """Of pairs at the threshold, one in thousands has an estimate of 0.7 or less."""
+    sets = [np.arange(0, 900, dtype=np.uint64), np.arange(100, 1000, dtype=np.uint64)]  # 800 of 1000 in common
+    digits = [bytes(128), b"\x11" * 36 + bytes(92)]  # 72 of 256 differ
+    group = pd.DataFrame({"node": [b"a", b"b"], "digits": digits, "shingles": [s.tobytes() for s in sets]})
+    assert near_duplicates.confirmed_links(group, 80) == [(b"a", b"b")]
+
+
 def test_plans_use_every_piece_and_few_sequences():
     rnd = random.Random(10)
     for _ in range(200):
