@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import (chat, decontamination, main_text, near_duplicates, packing, personal_data, quality, secrets,
-                         token_files, url_filter)
+from marquee.llm import (alignment, chat, decontamination, fingerprints, main_text, near_duplicates, packing,
+                         personal_data, quality, secrets, token_files, url_filter, whitening)
+from marquee.llm.tables import saved
 from marquee.session import work_dir
 from marquee.sources.tables import read_table
 
@@ -89,3 +90,25 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_dir(spark, "token-files")
     token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer_file("byte_bpe_50k.json"))
     return token_files.token_digests(token_files.read_index(spark, folder), folder)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the 16 leading components, uncorrelated and of unit variance."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"), components=16)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document, compared with those of an edited text and of the next document."""
+    return fingerprints.compare_with_edits(read_table(spark, data_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers fit together in every document, and how usual its links are."""
+    aligned = alignment.align_texts(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                    tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    held = saved(aligned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", "n_groups",
+                                "n_links", digest.alias("groups_sha256"), "pairs", "times"), "aligned-tokens")
+    return held.join(alignment.link_support(held, "row"), "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).alias("n_best"),
+        F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 from functools import cache
 
 import numpy as np
@@ -78,11 +79,7 @@ class TextEncoder:
         return pc.binary_join_element_wise(pa.array(heads, pa.binary()), tails, b"")
 
     def _join(self, texts: pa.Array) -> pa.Array:
-        split = pc.split_pattern(texts, " ")
-        pieces = split.flatten().dictionary_encode()
-        ids = pa.array([self._piece(p) for p in pieces.dictionary.to_pylist()], pa.binary()).take(pieces.indices)
-        lists = pa.ListArray.from_arrays(_offsets(split), ids, mask=split.is_null() if split.null_count else None)
-        return pc.binary_join(lists, b"")
+        return join_pieces(texts, lambda pieces: [self._piece(p) for p in pieces])
 
     def _piece(self, piece: str, gap: str | None = None) -> bytes:
         """Ids of a piece between two spaces, with the space before it where spaces count."""
@@ -110,6 +107,15 @@ class TextEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+def join_pieces(texts: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
+    """Ids of texts from those of their distinct space-delimited pieces, which ``encode`` gives."""
+    split = pc.split_pattern(texts, " ")
+    pieces = split.flatten().dictionary_encode()
+    ids = pa.array(encode(pieces.dictionary.to_pylist()), pa.binary()).take(pieces.indices)
+    lists = pa.ListArray.from_arrays(_offsets(split), ids, mask=split.is_null() if split.null_count else None)
+    return pc.binary_join(lists, b"")
+
+
 def _offsets(lists: pa.Array) -> pa.Array:
     """Offsets into ``lists.flatten()``, which skips what null lists cover."""
     lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
