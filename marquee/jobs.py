@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from marquee.operators.profiling import with_types
 from marquee.operators.sketches import approx_distinct, heavy_hitters
 from marquee.functions import clean_text
-from marquee.plans import cleaning, incremental, raw, raw_fields, reports
+from marquee.plans import (cleaning, feed_effects, history, incremental, master, member_figures, raw, raw_fields, reports,
+                           versions)
 from marquee.plans import star as star_plan
 from marquee.plans.flat import load_flat_table, sample_movie_titles as sample_titles
 from marquee.plans.quality import quality_failures, quality_report as evaluate_rules
@@ -423,6 +424,43 @@ def upsert_movie_facts(spark, data_dir):
     return incremental.upsert_feed(wh, movie_feed(spark, data_dir), "feed-upsert")["fact_movies"]
 
 
+def movie_fact_history(spark, data_dir):
+    """Every movie's values over time: the catalogue's, then those of each revision that changes one."""
+    return history.fact_history(movie_rows(spark, data_dir), movie_feed(spark, data_dir))
+
+
+def warehouse_version_diff(spark, data_dir):
+    """What the feed changes in the facts, value by value: the version before it against the one after."""
+    wh = _fresh_movie_warehouse(spark, data_dir, "versions")
+    incremental.upsert_feed(wh, movie_feed(spark, data_dir), "feed-upsert")
+    return versions.version_diff(wh.star_at("initial"), wh.star_at("feed-upsert"))
+
+
+def movie_master_records(spark, data_dir):
+    """One best record per movie from catalogue and feed; records without a whole key are written aside."""
+    out = work_dir(spark, "master")
+    master.master_candidates(movie_rows(spark, data_dir), movie_feed(spark, data_dir)).write.parquet(f"{out}/candidates")
+    candidates = spark.read.parquet(f"{out}/candidates")
+    candidates.where(~master.has_key(candidates)).write.parquet(f"{out}/set_aside")
+    return master.master_records(candidates)
+
+
+def feed_upsert_audit(spark, data_dir):
+    """Upsert the feed; returns how many facts each delivery batch inserted, updated and left unchanged."""
+    wh = _fresh_movie_warehouse(spark, data_dir, "audited")
+    return feed_effects.audited_upsert(wh, movie_feed(spark, data_dir), "feed-upsert")
+
+
+def refresh_dashboards_after_feed(spark, data_dir):
+    """Upsert the feed, write the dashboards anew, and return the members' figures that changed."""
+    wh = _fresh_movie_warehouse(spark, data_dir, "refreshed")
+    figures = f"{wh.root}/member_figures"
+    member_figures.member_figures(wh.star()["fact_movies"]).write.parquet(figures)
+    star = incremental.upsert_feed(wh, movie_feed(spark, data_dir), "feed-upsert")
+    reports.write_dashboards(star, f"{wh.root}/dashboards")
+    return member_figures.dashboard_changes(spark.read.parquet(figures), wh.star_at("initial"), star)
+
+
 def new_dimension_members(spark, data_dir):
     """Dimension members the feed would add to the star loaded from movie_rows."""
     return incremental.new_dimension_members(movie_star(spark, data_dir), movie_feed(spark, data_dir))

@@ -8,7 +8,7 @@ name-variant detection, and the profiles behind the cleaning decisions.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -99,6 +99,11 @@ def _normal_form_udf():
     return F.pandas_udf(normal_forms, StringType())
 
 
+def normal_form(name: str) -> Column:
+    """A name without letter case, accents and repeated spaces, so that its spellings are equal."""
+    return _normal_form_udf()(name)
+
+
 def person_name_variants(rows: DataFrame) -> DataFrame:
     """Distinct person names sharing their normal form with another distinct name.
 
@@ -107,7 +112,7 @@ def person_name_variants(rows: DataFrame) -> DataFrame:
     """
     names = union_role_members(rows, PERSON_COLUMNS, "person_name").where(
         F.col("person_name") != NOT_MENTIONED)
-    normal = names.withColumn("normal_form", _normal_form_udf()("person_name"))
+    normal = names.withColumn("normal_form", normal_form("person_name"))
     shared = (normal.groupBy("normal_form").agg(F.count(F.lit(1)).alias("variants"))
               .where(F.col("variants") >= 2))
     return normal.join(shared, "normal_form").select("person_name", "normal_form", "variants")

@@ -90,23 +90,29 @@ class Warehouse:
             seq += 1
             make_marker(self.spark, f"{self.root}/_runs/{seq:08d}__{run_id}__{tag}")
 
-    def visible_runs(self, name: str, exclude: Collection[str] = ()) -> list[str]:
-        """Runs whose rows make up the current version of a table, or what it would be without some runs."""
+    def visible_runs(self, name: str, exclude: Collection[str] = (), until: str | None = None) -> list[str]:
+        """Runs whose rows make up the current version of a table, or what it would be without some runs.
+
+        With ``until`` it is the version that this run committed.
+        """
         runs = [_EMPTY_RUN]
         for _, run_id, replaces in self._markers():
-            if run_id in exclude:
-                continue
-            if name in replaces:
-                runs = []
-            runs.append(run_id)
+            if run_id not in exclude:
+                if name in replaces:
+                    runs = []
+                runs.append(run_id)
+            if run_id == until:
+                return runs
+        if until is not None:
+            raise ValueError(f"run {until!r} is not committed")
         return runs
 
     def _typed(self, df: DataFrame, name: str) -> DataFrame:
         return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schemas[name].fields])
 
-    def read(self, name: str, exclude: Collection[str] = ()) -> DataFrame:
-        """The committed rows of a table, in its schema."""
-        runs = self.visible_runs(name, exclude)
+    def read(self, name: str, exclude: Collection[str] = (), until: str | None = None) -> DataFrame:
+        """The committed rows of a table, in its schema; with ``until`` as that run left them."""
+        runs = self.visible_runs(name, exclude, until)
         df = self.spark.read.parquet(self.path(name)).where(F.col("run").isin(runs))
         return self._typed(df, name)
 
@@ -140,6 +146,10 @@ class Warehouse:
             return empty_star(self.spark)
         return Star({t: self.read(t) for t in STAR_TABLES})
 
+    def star_at(self, run_id: str) -> Star:
+        """The star as a committed run left it."""
+        return Star({t: self.read(t, until=run_id) for t in STAR_TABLES})
+
 
 @dataclass
 class LoadResult:
