@@ -48,8 +48,8 @@ class Vocabulary:
         self.size_of = np.array(self.sizes, np.int64)
         self.spaced = np.array([t.startswith(b" ") for t in tokens])
 
-    def spells(self, ids: np.ndarray, text: bytes) -> bool:
-        return b"".join([self.tokens[i] for i in ids.tolist()]) == text
+    def spell(self, ids: list[int]) -> bytes:
+        return b"".join([self.tokens[i] for i in ids])
 
 
 class PieceEncoder:
@@ -93,7 +93,7 @@ class Aligner:
         self.second = PieceEncoder(model)
         self.a = Vocabulary(_byte_tokens(self.first.tokenizer))
         self.b = Vocabulary(_piece_tokens(model))
-        self.windows: dict[tuple[bytes, bytes], tuple[str, int, bytes]] = {}
+        self.windows: dict[tuple[bytes, bytes], tuple[str, int, bytes, bytes] | None] = {}
 
     def align_all(self, texts: list[str]) -> list[tuple]:
         """Per text: number of tokens a and b, of groups and links; groups; link pairs and how often each occurs."""
@@ -103,12 +103,12 @@ class Aligner:
 
     def _align(self, text: bytes, ids_a: bytes, ids_b: bytes) -> tuple:
         a, b = np.frombuffer(ids_a, "<u4"), np.frombuffer(ids_b, "<u4")
-        if not (self.a.spells(a, text) and self.b.spells(b, text)):
-            return NOTHING
         cuts_a, cuts_b = self._anchors(a, b)
         found = [self._window(ids_a[i:j], ids_b[k:m])
                  for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
-        groups, numbers, links = zip(*found)
+        if None in found or b"".join([w[3] for w in found]) != text:
+            return NOTHING
+        groups, numbers, links, _ = zip(*found)
         pairs, times = np.unique(np.frombuffer(b"".join(links), "<i8"), return_counts=True)
         return len(a), len(b), sum(numbers), int(times.sum()), ";".join(groups), pairs, times
 
@@ -120,10 +120,13 @@ class Aligner:
         return ([0, *(4 * np.searchsorted(starts_a, shared) + 4).tolist(), 4 * len(a)],
                 [0, *(4 * np.searchsorted(starts_b, shared) + 4).tolist(), 4 * len(b)])
 
-    def _window(self, a: bytes, b: bytes) -> tuple[str, int, bytes]:
-        """The alignment of a window: groups, their number, linked pairs; remembered by the window's ids."""
-        known = self.windows.get((a, b))
-        if known is None:
+    def _window(self, a: bytes, b: bytes) -> tuple[str, int, bytes, bytes] | None:
+        """The alignment of a window, remembered by its ids: groups, their number, linked pairs, and the bytes.
+
+        None if the two token lists spell different bytes.
+        """
+        known = self.windows.get((a, b), NOTHING)
+        if known is NOTHING:
             known = self._overlaps(array("I", a).tolist(), array("I", b).tolist())
             if len(a) + len(b) <= 4 * MAX_TOKENS:
                 if len(self.windows) >= MAX_WINDOWS:
@@ -131,8 +134,11 @@ class Aligner:
                 self.windows[a, b] = known
         return known
 
-    def _overlaps(self, a: list[int], b: list[int]) -> tuple[str, int, bytes]:
+    def _overlaps(self, a: list[int], b: list[int]) -> tuple[str, int, bytes, bytes] | None:
         """Link the overlapping tokens of two lists over the same bytes, and cut groups where both end."""
+        spelt = self.a.spell(a)
+        if self.b.spell(b) != spelt:
+            return None
         ends_b = list(accumulate([self.b.sizes[i] for i in b]))
         groups, links = [], array("q")
         end = j = from_a = from_b = 0
@@ -146,7 +152,7 @@ class Aligner:
                 j += 1
                 groups.append(f"{','.join(map(str, a[from_a:i + 1]))}|{','.join(map(str, b[from_b:j]))}")
                 from_a, from_b = i + 1, j
-        return ";".join(groups), len(groups), links.tobytes()
+        return ";".join(groups), len(groups), links.tobytes(), spelt
 
 
 NOTHING = (0, 0, 0, 0, "", [], [])

@@ -19,11 +19,9 @@ from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 WINDOW = 10
 #: Words are runs of ASCII letters, ASCII digits and characters beyond ASCII.
@@ -159,36 +157,48 @@ def mark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_wor
     New columns: ``n_words``, ``hit_spans`` (array of word positions start,
     end), ``hit_items`` (ids as strings, sorted, distinct).  They replace
     columns of these names.  A null or empty text has no words and no hits;
-    items without words match nothing.
+    items without words match nothing, and those without an id are not listed.
     """
-    kept = [c for c in docs.columns if c not in ("n_words", "hit_spans", "hit_items")]
-    spans_of = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
-    out = docs.select(*[docs[c] for c in kept], F.lit(0).cast("long").alias("n_words"),
-                      F.array().cast(spans_of).alias("hit_spans"),
-                      F.array().cast("array<string>").alias("hit_items"))
-    first = True
+    kept = [c for c in docs.columns if c not in NEW_COLUMNS]
+    return _marked(docs.select(kept), items, window, block_words).withColumnsRenamed({f"__{c}": c for c in NEW_COLUMNS})
+
+
+NEW_COLUMNS = ("n_words", "hit_spans", "hit_items")
+
+
+def _marked(docs: DataFrame, items: DataFrame, window: int, block_words: int = 1_000_000) -> DataFrame:
+    """The rows of ``docs`` with the new columns under private names, so that none of their own is touched."""
+    spans_of = "array<struct<start:bigint,end:bigint>>"
+    out = docs.withColumns({"__n_words": F.lit(0).cast("long"), "__hit_spans": F.array().cast(spans_of),
+                            "__hit_items": F.array().cast("array<string>")})
+    share = docs.sparkSession.sparkContext.broadcast
+    blocks = 0
     for block in item_blocks(items, block_words):
-        out = out.mapInPandas(_pass(docs.sparkSession.sparkContext.broadcast(ItemAutomaton(block, window))), out.schema)
-        first = False
-    if first:  # no items with words: only the words are counted
-        out = out.mapInPandas(_pass(docs.sparkSession.sparkContext.broadcast(ItemAutomaton([], window))), out.schema)
+        out = out.mapInArrow(_pass(share(ItemAutomaton(block, window))), out.schema)
+        blocks += 1
+    if not blocks:  # no items with words: only the words are counted
+        out = out.mapInArrow(_pass(share(ItemAutomaton([], window))), out.schema)
     return out
 
 
 def _pass(automaton):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = automaton.value
         for batch in batches:
+            names = batch.schema.names
             counts, spans, items = [], [], []
-            for text, before, names in zip(batch["text"], batch["hit_spans"], batch["hit_items"]):
+            for text, before, listed in zip(*[batch.column(names.index(c)).to_pylist() for c in ("text", "__hit_spans", "__hit_items")]):
                 found = words(text or "")
                 hits, numbers = known.find(found)
-                if len(before):
+                if before:
                     hits = merged(hits + [(s["start"], s["end"]) for s in before])
                 counts.append(len(found))
                 spans.append([{"start": a, "end": b} for a, b in hits])
-                items.append(sorted({*names, *(known.names[k] for k in numbers)}))
-            yield batch.assign(n_words=counts, hit_spans=spans, hit_items=items)
+                items.append(sorted({*listed, *(known.names[k] for k in numbers)} - {None}))
+            for name, values in (("__n_words", counts), ("__hit_spans", spans), ("__hit_items", items)):
+                at = names.index(name)
+                batch = batch.set_column(at, name, pa.array(values, batch.schema.field(at).type))
+            yield batch
         batch = None
         pa.default_memory_pool().release_unused()  # the worker stays alive for other tasks
 
@@ -211,10 +221,10 @@ def remove_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW
     A document of which items cover more than ``max_coverage`` of the words
     is dropped: what would be left is not a text any more.
     """
-    covered = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    marked = mark_hits(docs, items, window).where(covered <= F.col("n_words") * max_coverage)
-    cleaned = marked.withColumn("text", F.when(F.size("hit_spans") == 0, F.col("text"))
-                                .otherwise(without_words(F.col("text"), F.col("hit_spans"))))
+    covered = F.aggregate("__hit_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    marked = _marked(docs, items, window).where(covered <= F.col("__n_words") * max_coverage)
+    cleaned = marked.withColumn("text", F.when(F.size("__hit_spans") == 0, F.col("text"))
+                                .otherwise(without_words(F.col("text"), F.col("__hit_spans"))))
     return cleaned.select(docs.columns)
 
 

@@ -11,6 +11,7 @@ Parts that say what they are (menus, footers, forms, adverts, comments) never co
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from math import e, log
 
@@ -22,15 +23,18 @@ from marquee.llm.tables import map_texts
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
+#: Elements whose names say nothing about a part of the page.
+WHOLE = INLINE | {"article", "main", "h1", "h2", "h3", "h4", "h5", "h6", "pre"}
 #: Elements that never belong to an article.
 LEFT_OUT = frozenset("aside audio button canvas dialog footer form head iframe input menu nav noscript object script "
                      "select style svg template textarea title video".split())
-#: Words in class, id or role that mark such parts.
-LEFT_OUT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|"
-    r"disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|related|"
-    r"replies|respond|search|share|sharing|sidebar|social|sponsored|sponsor|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE)
+_PARTS = (r"ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|"
+          r"masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|related|replies|respond|"
+          r"search|share|sharing|sidebar|social|sponsored|sponsor|subscribe|toolbar|widget")
+_KINDS = (r"area|banner|bar|block|box|buttons?|container|content|footer|form|header|icons?|inner|items?|links?|list|main|"
+          r"menu|nav|outer|panel|posts?|primary|section|site|secondary|thread|top|bottom|left|right|unit|widget|wrap|wrapper|[0-9]+")
+#: A class, id or role that marks such a part: one of its names, alone or with words for a kind of box.
+LEFT_OUT_NAMES = re.compile(rf"(?:(?:{_KINDS})[_-]+)*(?:{_PARTS})(?:[_-]+(?:{_KINDS}|{_PARTS}))*", re.IGNORECASE)
 #: A new one of these ends an open one of the same group.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
@@ -55,6 +59,7 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root = self.open = Element("body", None, False)
+        self.count: Counter[str] = Counter()  # open elements by tag
         self.all = [self.root]
         self.feed(html)
         self.close()
@@ -67,14 +72,16 @@ class Page(HTMLParser):
         if tag in SIBLINGS:
             self._end(SIBLINGS[tag], HOLDERS)
         above = self.open
-        named = any(k in ("class", "id", "role") and v and LEFT_OUT_NAMES.search(v) for k, v in attrs)
-        header = tag == "header" and not self._inside("article")
-        new = Element(tag, above, above.left_out or tag in LEFT_OUT or named and tag not in ("article", "main") or header)
+        named = tag not in WHOLE and any(LEFT_OUT_NAMES.fullmatch(name) for k, v in attrs if k in ("class", "id", "role") and v
+                                         for name in v.split())
+        header = tag == "header" and not self.count["article"]
+        new = Element(tag, above, above.left_out or tag in LEFT_OUT or named or header)
         above.children.append(new)
         above.parts.append(new)
         self.all.append(new)
         if tag not in VOID:
             self.open = new
+            self.count[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -86,18 +93,16 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.open.parts.append(data)
 
-    def _inside(self, tag: str) -> bool:
-        at = self.open
-        while at is not None and at.tag != tag:
-            at = at.parent
-        return at is not None
-
     def _end(self, tags: set[str], within: set[str]) -> None:
         """Close the innermost open element of these tags, unless one of ``within`` comes first."""
+        if not any(self.count[tag] for tag in tags):
+            return
         at = self.open
         while at.parent is not None:
             if at.tag in tags:
-                self.open = at.parent
+                while self.open is not at.parent:
+                    self.count[self.open.tag] -= 1
+                    self.open = self.open.parent
                 return
             if at.tag in within:
                 return

@@ -159,14 +159,17 @@ def pack(found: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     key = spots["length"].to_numpy(np.int64) << 44 | spots["first"].to_numpy(np.int64)
     first, sequence, offset = (spots[c].to_numpy(np.int64) for c in ("first", "sequence_id", "offset"))
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = np.searchsorted(key, batch["length"].to_numpy() << 44 | batch["number"].to_numpy(), "right") - 1
-            yield (batch.drop(columns="number")
-                   .assign(sequence_id=sequence[at] + batch["number"].to_numpy() - first[at], offset=offset[at]))
+            *kept, number = batch.columns
+            number = number.to_numpy(zero_copy_only=False)
+            length = batch.column(batch.schema.names.index("length")).to_numpy(zero_copy_only=False)
+            at = np.searchsorted(key, length << 44 | number, "right") - 1
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(sequence[at] + number - first[at]), pa.array(offset[at])],
+                                             [*batch.schema.names[:-1], "sequence_id", "offset"])
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in found.schema)
-    return _numbered(found, sum(counts.values())).mapInPandas(place, f"{schema}, sequence_id long, offset long")
+    return _numbered(found, sum(counts.values())).mapInArrow(place, f"{schema}, sequence_id long, offset long")
 
 
 def _numbered(found: DataFrame, total: int) -> DataFrame:

@@ -32,11 +32,13 @@ MIN_BITS = ((r"^(?:[0-9a-f]+|[0-9A-F]+)$", 2.7),
             (r"^(?:[a-z0-9+/_=-]+|[A-Z0-9+/_=-]+)$", 3.2),
             (r"^[A-Za-z+/_=-]+$", 3.4),
             (r"", 3.45))
+#: A number, or a word that may go on with capitalised ones.
+NAMED = r"(?:[A-Z]?[a-z]++(?:(?=[A-Z][a-z]*?[aeiouy])[A-Z][a-z]++)*+|[A-Z]++|[0-9]++)"
 #: Random-looking strings that are no secrets: UUIDs, dates, paths or names made of words and numbers,
 #: and words joined by their capitals.
 ALLOWED = (r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",
            r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T_/-][A-Za-z0-9_-]*)?$",
-           r"^[+/_=-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)[+/_=-]+)+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)?$",
+           rf"^[+/_=-]*+(?:{NAMED}[+/_=-]++)++(?:{NAMED})?$",
            r"^[a-z]*+(?:[+/_=-]++[a-z]*+|(?=[A-Z][a-z]*?[aeiouy]|[AEIOUY])[A-Z][a-z]++)*+$",
            r"(?i)example|placeholder|changeme|x{6}|0{8}|12345678")
 MASK = "[SECRET]"

@@ -19,7 +19,6 @@ from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 import zstandard
@@ -163,23 +162,25 @@ def token_digests(wanted: DataFrame, folder: str) -> DataFrame:
 
 
 def _from_files(wanted: DataFrame, folder: str, schema: str, derive) -> DataFrame:
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    found = wanted.sparkSession.createDataFrame([], f"doc_id long, start long, {schema}").schema
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        arrow = to_arrow_schema(found)
         store_of, path = store(folder)
         opened, at, data = ("", None), None, b""
         for batch in batches:
-            rows = []
-            for r in batch.itertuples(index=False):
-                if opened[0] != r.file:
-                    opened, at = (r.file, FrameReader(store_of.open_input_file(f"{path}/{r.file}"))), None
-                if at != r.frame:
-                    at, data = r.frame, opened[1].frame(r.frame)
-                ids = data[4 * r.frame_offset:4 * (r.frame_offset + r.n_tokens)]
-                rows.append({"doc_id": r.doc_id, "start": r.start, **derive(ids)})
-                if len(rows) == 1000:
-                    yield pd.DataFrame(rows)
-                    rows = []
-            if rows:
-                yield pd.DataFrame(rows)
+            for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
+                rows = []
+                for r in part.to_pylist():
+                    if opened[0] != r["file"]:
+                        opened, at = (r["file"], FrameReader(store_of.open_input_file(f"{path}/{r['file']}"))), None
+                    if at != r["frame"]:
+                        at, data = r["frame"], opened[1].frame(r["frame"])
+                    ids = data[4 * r["frame_offset"]:4 * (r["frame_offset"] + r["n_tokens"])]
+                    rows.append({"doc_id": r["doc_id"], "start": r["start"], **derive(ids)})
+                yield pa.RecordBatch.from_pylist(rows, schema=arrow)
 
     return (wanted.repartition("file", "frame").sortWithinPartitions("file", "frame", "frame_offset")
-            .mapInPandas(read, f"doc_id long, start long, {schema}"))
+            .mapInArrow(read, found))
