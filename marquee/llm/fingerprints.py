@@ -96,7 +96,7 @@ def with_next(docs: DataFrame, key: str, added: Callable[[DataFrame], DataFrame]
     the first row of the next one.  Null keys come first, and no row's next one
     has a null key unless both are in the lowest range.
     """
-    bounds = quantile_bounds(docs, key, default_buckets(docs))
+    bounds = quantile_bounds(docs, key, 4 * default_buckets(docs))  # several ranges a task even out their sizes
     place = F.size(F.filter(F.array(*map(F.lit, bounds)).cast("array<double>"), lambda b: b <= F.col(key).cast("double")))
     ranged = docs.withColumns({"__range": F.greatest(place, F.lit(0)), "__copy": F.lit(False)})
     in_order = Window.orderBy("__range")  # over one row per range
