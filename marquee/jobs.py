@@ -16,13 +16,13 @@ from marquee.operators.profiling import with_types
 from marquee.operators.sketches import approx_distinct, heavy_hitters
 from marquee.functions import clean_text
 from marquee.plans import (cleaning, feed_effects, history, incremental, master, member_figures, raw, raw_fields, reports,
-                           versions)
+                           running_profile, versions)
 from marquee.plans import star as star_plan
 from marquee.plans.flat import load_flat_table, sample_movie_titles as sample_titles
 from marquee.plans.quality import quality_failures, quality_report as evaluate_rules
 from marquee.plans.schema import FLAT_SCHEMA, MOVIE_COLUMNS, NOT_MENTIONED
 from marquee.session import work_dir
-from marquee.sources.csv import read_text_csv, write_csv
+from marquee.sources.csv import read_text_csv, scan_csv_in_order, write_csv, write_csv_in_order
 from marquee.sources.tables import read_table
 from marquee.sources.warehouse import LoadResult, Warehouse, load_star
 
@@ -156,6 +156,13 @@ def person_name_variants(spark, data_dir):
     return cleaning.person_name_variants(movie_rows(spark, data_dir))
 
 
+def misspelt_person_names(spark, data_dir):
+    """Pairs of person names that differ by a single letter."""
+    names = f"{work_dir(spark, 'names')}/person_names"
+    cleaning.person_name_rows(movie_rows(spark, data_dir)).write.parquet(names)
+    return cleaning.misspelt_person_names(spark.read.parquet(names))
+
+
 def duplicate_movie_rows(spark, data_dir):
     """Groups of identical movie rows."""
     return cleaning.duplicate_movie_rows(movie_rows(spark, data_dir))
@@ -221,6 +228,15 @@ def build_star_schema(spark, data_dir):
     return load_star(wh, movie_rows(spark, data_dir), "initial").star["fact_movies"]
 
 
+def load_star_from_csv(spark, data_dir):
+    """Write the movie rows as CSV files without row numbers, load the star from these, and return its facts with names."""
+    out = work_dir(spark, "csv-star")
+    write_csv_in_order(movie_rows(spark, data_dir).select("src_row", *MOVIE_COLUMNS), f"{out}/cleaned_movies", "src_row")
+    rows = scan_csv_in_order(spark, f"{out}/cleaned_movies", f"{out}/records", "src_row")
+    star = load_star(Warehouse(spark, f"{out}/warehouse"), rows, "initial").star
+    return star_plan.named_facts(star)
+
+
 def load_dated_star(spark, data_dir):
     """Load movie_rows with repaired release dates; returns every fact with its date."""
     rows = cleaning.with_repaired_dates(movie_rows(spark, data_dir))
@@ -461,6 +477,14 @@ def refresh_dashboards_after_feed(spark, data_dir):
     return member_figures.dashboard_changes(spark.read.parquet(figures), wh.star_at("initial"), star)
 
 
+def running_column_profile(spark, data_dir):
+    """The column profile after each delivery, merged from one stored profile per delivery."""
+    store = running_profile.profile_store(spark, work_dir(spark, "profile"))
+    running_profile.profile_catalogue(store, movie_rows(spark, data_dir), MOVIE_COLUMNS)
+    running_profile.profile_deliveries(store, movie_feed(spark, data_dir), MOVIE_COLUMNS)
+    return running_profile.running_profile(store)
+
+
 def new_dimension_members(spark, data_dir):
     """Dimension members the feed would add to the star loaded from movie_rows."""
     return incremental.new_dimension_members(movie_star(spark, data_dir), movie_feed(spark, data_dir))

@@ -20,6 +20,7 @@ from marquee.operators.profiling import (
     column_profile as profile_columns, column_value_counts as value_counts_by_column,
     duplicate_rows, infer_types, missing_value_profile as missing_profile,
 )
+from marquee.operators.spelling import one_letter_pairs
 from marquee.plans.schema import MOVIE_COLUMNS, NOT_MENTIONED
 
 NUMERIC_COLUMNS = ("score", "votes", "budget", "gross", "runtime")
@@ -118,6 +119,22 @@ def person_name_variants(rows: DataFrame) -> DataFrame:
     return normal.join(shared, "normal_form").select("person_name", "normal_form", "variants")
 
 
+def person_name_rows(rows: DataFrame) -> DataFrame:
+    """Each person name in its normal form, with the rows that carry it in any role (a row counts once)."""
+    people = {c: clean_text(c) for c in PERSON_COLUMNS}
+    teams = rows.groupBy(*[F.when(p != NOT_MENTIONED, p).alias(c) for c, p in people.items()]).agg(
+        F.count(F.lit(1)).alias("rows"))
+    forms = teams.select("rows", *[normal_form(c).alias(c) for c in PERSON_COLUMNS])
+    names = F.array_distinct(F.array_compact(F.array(*PERSON_COLUMNS)))
+    return forms.select(F.explode(names).alias("name"), "rows").groupBy("name").agg(F.sum("rows").alias("rows"))
+
+
+def misspelt_person_names(names: DataFrame) -> DataFrame:
+    """Pairs of the names from :func:`person_name_rows` that differ by a single letter."""
+    pairs = one_letter_pairs(names, "name", "rows")
+    return pairs.withColumnsRenamed({"value_a": "rows_a", "value_b": "rows_b"})
+
+
 def duplicate_movie_rows(rows: DataFrame) -> DataFrame:
     """Groups of records identical in all 16 text columns, with two or more copies."""
     groups = duplicate_rows(rows, MOVIE_COLUMNS, "src_row")

@@ -333,3 +333,9 @@ def star_denormalized(star: Star) -> DataFrame:
         "director", "writer", "star", "release_label", "full_date",
         "score", "votes", "budget", "gross", "runtime",
     )
+
+
+def named_facts(star: Star) -> DataFrame:
+    """Every fact with the names of its dimension members in place of their ids."""
+    return star_denormalized(star).drop("full_date").withColumnsRenamed({
+        "genre_name": "genre", "rating_code": "rating", "country_name": "country", "company_name": "company"})
