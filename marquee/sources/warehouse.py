@@ -141,10 +141,12 @@ class Warehouse:
         (typed.select(*cols, "run").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(self.path(name)))
 
-    def star(self) -> Star:
+    def star(self, without_facts_of: Collection[str] = ()) -> Star:
+        """The current star, or what it would be without the facts of some runs."""
         if not self.committed_runs():
             return empty_star(self.spark)
-        return Star({t: self.read(t) for t in STAR_TABLES})
+        return Star({**{t: self.read(t) for t in DIMENSION_TABLES},
+                     "fact_movies": self.read("fact_movies", without_facts_of)})
 
     def star_at(self, run_id: str) -> Star:
         """The star as a committed run left it."""
