@@ -8,8 +8,8 @@ whatever the number of items.
 
 The items are a stated query set: they are read into blocks of at most
 ``block_words`` words, each block becomes one automaton sent to the executors,
-and every document passes every block.  More items mean more passes, not more
-memory.
+and every document passes every block.  A pass ends before the next block is
+read, so more items mean more passes, not more memory.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.session import checkpoint_root
+
 WINDOW = 10
 #: Words are runs of ASCII letters, ASCII digits and characters beyond ASCII.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -172,11 +174,15 @@ def _marked(docs: DataFrame, items: DataFrame, window: int, block_words: int = 1
     out = docs.withColumns({"__n_words": F.lit(0).cast("long"), "__hit_spans": F.array().cast(spans_of),
                             "__hit_items": F.array().cast("array<string>")})
     share = docs.sparkSession.sparkContext.broadcast
-    blocks = 0
+    automaton = None
     for block in item_blocks(items, block_words):
-        out = out.mapInArrow(_pass(share(ItemAutomaton(block, window))), out.schema)
-        blocks += 1
-    if not blocks:  # no items with words: only the words are counted
+        if automaton:
+            checkpoint_root(docs.sparkSession)
+            out = out.checkpoint()
+            automaton.unpersist()
+        automaton = share(ItemAutomaton(block, window))
+        out = out.mapInArrow(_pass(automaton), out.schema)
+    if not automaton:  # no items with words: only the words are counted
         out = out.mapInArrow(_pass(share(ItemAutomaton([], window))), out.schema)
     return out
 

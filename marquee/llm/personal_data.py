@@ -14,8 +14,9 @@ import hashlib
 import re
 import sys
 import unicodedata
-from bisect import bisect_right
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -166,20 +167,33 @@ class Rewritten:
         return begin, stop, changed
 
 
+def touching(spans: list[Span]) -> Callable[[int, int], bool]:
+    """A test whether a stretch of text, from start to end, shares a character with any of the sorted spans."""
+    starts = [start for start, _, _ in spans]
+    furthest = list(accumulate((end for _, _, end in spans), max))
+
+    def touches(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and furthest[before - 1] > start
+
+    return touches
+
+
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """Identifiers that only show in the rewritten text and touch no plain one."""
     if not may_be_disguised(text):
         return []
     new = Rewritten(text)
     found = plain_spans(new.text)
+    in_found, in_plain = touching(found), touching(plain)
     # a disguised number without a plus sign is a phone number when it has the length of one; counting words are not
     found += [(m.start(), 3, m.end()) for m in _NUMBER.finditer(new.text)
               if 10 <= len(digits := _NOT_DIGIT.sub("", m[0])) <= 15 and len(set(digits)) > 2
-              and not any(s < m.end() and m.start() < e for s, _, e in found)]
+              and not in_found(m.start(), m.end())]
     out = []
     for start, kind, end in sorted(found):
         begin, stop, changed = new.origin(start, end)
-        if changed and not any(s < stop and begin < e for s, _, e in plain):
+        if changed and not in_plain(begin, stop):
             out.append((begin, kind, stop))
     return out
 

@@ -6,6 +6,7 @@ All passwords, keys, addresses and numbers here are made up for the tests.
 import hashlib
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,7 +29,8 @@ SECRETS = [
 
 
 def test_secret_positions_match_plain_patterns(spark):
-    shapes = [(secrets.ASSIGN, lambda m: len(m[2]) >= 6), (r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20),
+    assigned = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    shapes = [(f"(?i:{assigned})", lambda m: len(m[2]) >= 6), (r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20),
               (r"[0-9a-f]+", lambda m: len(m[0]) >= 24)]
     rows = ODD + SECRETS
     got = {(r.doc_id, r.base_sha256) for r in secrets.find_secrets(documents(spark, rows)).collect()}
@@ -58,6 +60,21 @@ def test_secrets_that_begin_or_overlap_others_are_masked_whole(spark):
     assert texts == {1: "é😀 [SECRET], [SECRET]; end", 2: "[SECRET], [SECRET] [SECRET]"}
 
 
+def test_texts_full_of_secrets_take_seconds(spark):
+    # made up for the test: a megabyte of hashes, and passwords with an overlap in every block of matches
+    hashes = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(25_000)]
+    words = [f"é token=abcdef{i}, {'0123456789abcdef0123456api_key=abcdefgh' if i % 50 == 0 else 'x'}" for i in range(300)]
+    docs = spark.createDataFrame([(1, " ".join(hashes)), (2, " ".join(words))], "doc_id long, text string")
+    begun = time.monotonic()
+    found = {r.doc_id: r for r in secrets.find_secrets(docs).collect()}
+    masked = {r.doc_id: r.text for r in secrets.mask_secrets(docs).collect()}
+    assert time.monotonic() - begun < 60
+    assert found[1].n_hex == 25_000 and found[1].spans.endswith(f"hex:{24_999 * 41}:{25_000 * 41 - 1}")
+    assert masked[1] == " ".join(["[SECRET]"] * 25_000)
+    assert found[2].n_assign == 306
+    assert masked[2] == " ".join(f"é [SECRET], {'[SECRET]' if i % 50 == 0 else 'x'}" for i in range(300))
+
+
 def test_random_keys_of_every_alphabet_are_found_and_names_are_not(spark):
     rnd = random.Random(11)
     small, capital, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
@@ -118,6 +135,15 @@ def test_disguised_personal_data(text, kind, found):
     assert [(personal_data.KINDS[k], text[a:b]) for a, k, b in spans] == ([(kind, found)] if kind else [])
 
 
+def test_many_numbers_beside_a_disguise_take_seconds():
+    text = "+1 202 555 0123; " * 60_000 + "joe (at) example dot org"  # made up for the test
+    begun = time.monotonic()
+    plain = personal_data.plain_spans(text)
+    hidden = personal_data.disguised_spans(text, plain)
+    assert len(plain) == 60_000 and [text[a:b] for a, _, b in hidden] == ["joe (at) example dot org"]
+    assert time.monotonic() - begun < 30
+
+
 def test_no_text_with_a_disguise_skips_the_rewriting(monkeypatch):
     rnd = random.Random(12)
     parts = ["one", "Fünf", "un", "plus", "23", "4567", "89012345", " ", " ", " ", "-", ".", "(", "\"", ",", "a", "@", "dot", "at"]
