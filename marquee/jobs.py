@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from marquee.operators.profiling import with_types
 from marquee.operators.sketches import approx_distinct, heavy_hitters
 from marquee.functions import clean_text
-from marquee.plans import (cleaning, feed_effects, history, incremental, master, member_figures, raw, raw_fields, reports,
-                           running_profile, versions)
+from marquee.plans import (cleaning, feed_effects, history, incremental, master, member_figures, rankings, raw, raw_fields,
+                           reports, running_profile, versions)
 from marquee.plans import star as star_plan
 from marquee.plans.flat import load_flat_table, sample_movie_titles as sample_titles
 from marquee.plans.quality import quality_failures, quality_report as evaluate_rules
@@ -477,6 +477,21 @@ def refresh_dashboards_after_feed(spark, data_dir):
     return member_figures.dashboard_changes(spark.read.parquet(figures), wh.star_at("initial"), star)
 
 
+def top_grossing_over_time(spark, data_dir):
+    """The ten highest-grossing movies at the end of each day on which the feed changed something."""
+    feed = movie_feed(spark, data_dir)
+    days = feed.select(F.col("updated_at").cast("date").alias("day")).distinct()
+    return rankings.top_grossing_by_day(movie_fact_history(spark, data_dir), days)
+
+
+def withdraw_feed_batch(spark, data_dir, batch_no=50):
+    """Upsert the feed, take one faulty delivery out again, and return the facts with member names."""
+    wh = _fresh_movie_warehouse(spark, data_dir, "withdrawn")
+    feed = movie_feed(spark, data_dir)
+    incremental.upsert_feed(wh, feed, "feed-upsert")
+    return star_plan.named_facts(incremental.withdraw_batch(wh, feed, batch_no, f"without-{batch_no}", "initial"))
+
+
 def running_column_profile(spark, data_dir):
     """The column profile after each delivery, merged from one stored profile per delivery."""
     store = running_profile.profile_store(spark, work_dir(spark, "profile"))

@@ -41,3 +41,17 @@ WHERE o.movie_id IS NULL OR n.movie_id IS NULL OR o.{name} IS DISTINCT FROM n.{n
 WAREHOUSE_VERSION_DIFF_SQL = f"""
 WITH {star_ctes()}, old_facts AS (SELECT * FROM dated), new_facts AS ({UPSERTED_FACTS_BY_NAME_SQL})
 {' UNION ALL '.join(map(_cell, (*_TEXTS, *_NUMBERS)))}"""
+
+_SAME_MOVIE = " AND ".join(f"r.{c} IS NOT DISTINCT FROM p.{c}" for c in _KEYS)
+TOP_GROSSING_OVER_TIME_SQL = f"""
+WITH history AS ({MOVIE_FACT_HISTORY_SQL}),
+days AS (SELECT day, lag(day) OVER (ORDER BY day) AS day_before
+         FROM (SELECT DISTINCT CAST(updated_at AS DATE) AS day FROM movie_feed)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY gross DESC,
+                                        {', '.join(f'{c} NULLS FIRST' for c in _KEYS)}) AS rank
+           FROM days JOIN history ON (valid_from IS NULL OR valid_from < day + INTERVAL 1 DAY)
+                                 AND (valid_to IS NULL OR valid_to >= day + INTERVAL 1 DAY)
+           WHERE gross <> 0 QUALIFY rank <= 10)
+SELECT r.day, CAST(r.rank AS INTEGER) AS rank, {', '.join(f'r.{c}' for c in _KEYS)}, r.gross,
+       CAST(p.rank AS INTEGER) AS previous_rank
+FROM ranked r LEFT JOIN ranked p ON p.day = r.day_before AND {_SAME_MOVIE}"""
