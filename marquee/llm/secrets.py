@@ -113,7 +113,8 @@ def _without_assigned(text: Column) -> Column:
         taken = F.when(F.char_length(x["value"]) >= MIN_ASSIGNED, F.repeat(F.lit(TAKEN), F.char_length(x["matched"])))
         return F.concat(F.translate(x["gap"], TAKEN, " "), F.coalesce(taken, x["matched"], F.lit("")))
 
-    return F.array_join(F.transform(_pieces(text, ASSIGN, 2), keep), "")
+    return F.when(text.rlike(ASSIGN), F.array_join(F.transform(_pieces(text, ASSIGN, 2), keep), "")).otherwise(
+        F.translate(text, TAKEN, " "))
 
 
 SPANS = "array<struct<start:int,kind:int,end:int,matched:string,value:string>>"
