@@ -37,6 +37,12 @@ def test_pairs_equal_comparing_all_names(spark):
     assert one_letter_pairs(df.where("false"), "n", "v").count() == 0
 
 
+def test_the_index_of_letters_is_never_broadcast(spark):
+    names = spark.createDataFrame([("ada lum", 1), ("ada lom", 2)], "n string, v long")
+    plan = one_letter_pairs(names, "n", "v")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_misspelt_names_of_the_catalogue(spark, data_root, folder):
     def form(name):
