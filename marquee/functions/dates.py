@@ -57,7 +57,14 @@ def _make(year: Column, month: Column, day: Column) -> Column:
 
 def parse_date(c) -> Column:
     """Parse a release label into a DATE, or null when no layout matches."""
-    s = F.regexp_replace(_col(c), WHITESPACE_CLASS + "+", " ")
+    return _parse_single_spaced(_single_spaced(_col(c)))
+
+
+def _single_spaced(c: Column) -> Column:
+    return F.regexp_replace(c, WHITESPACE_CLASS + "+", " ")
+
+
+def _parse_single_spaced(s: Column) -> Column:
     full = _month_map(MONTH_NAMES)
     abbr = _month_map(MONTH_ABBREVIATIONS)
     name = F.lower(_group(s, _NAMED, 1))
@@ -96,11 +103,16 @@ def repair_release_label(label, release_year) -> Column:
     without_suffix = F.regexp_replace(lab, WHITESPACE_CLASS + r"*\([^()]*\)$", "")
     year = clean_text(release_year)
     with_year = F.when(year.rlike(r"^[0-9]{4}$"), F.concat(lab, F.lit(", "), year))
-    # One parse expression applied to each candidate keeps the generated
-    # code small; nulls (no year to append) simply fail to parse.
-    candidates = F.array(lab, without_suffix, with_year)
-    parsed = F.transform(candidates, lambda x: F.struct(x.alias("label"), parse_date(x).alias("date")))
-    hits = F.filter(parsed, lambda p: p["date"].isNotNull())
-    first = F.get(hits, 0)
+
+    def first_parsed(*candidates: Column) -> Column:
+        # One parse expression applied to each candidate keeps the generated
+        # code small; nulls (no year to append) simply fail to parse.
+        spaced = F.transform(F.array(*candidates), lambda x: F.struct(x.alias("label"), _single_spaced(x).alias("spaced")))
+        parsed = F.transform(spaced, lambda x: F.struct(x["label"].alias("label"),
+                                                        _parse_single_spaced(x["spaced"]).alias("date")))
+        return F.get(F.filter(parsed, lambda p: p["date"].isNotNull()), 0)
+
+    # Most labels parse as they are: the others are only tried after them.
+    first = F.coalesce(first_parsed(lab), first_parsed(without_suffix, with_year))
     return F.struct(F.coalesce(first["label"], lab).alias("repaired_label"),
                     first["date"].alias("full_date"))

@@ -237,10 +237,17 @@ def load_star_from_csv(spark, data_dir):
     return star_plan.named_facts(star)
 
 
+def _with_repaired_dates(rows: DataFrame, path: str) -> DataFrame:
+    """Rows with repaired release dates, written to ``path``: a load reads its rows several times, and repairs are slow."""
+    cleaning.with_repaired_dates(rows).write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def load_dated_star(spark, data_dir):
     """Load movie_rows with repaired release dates; returns every fact with its date."""
-    rows = cleaning.with_repaired_dates(movie_rows(spark, data_dir))
-    star = load_star(Warehouse(spark, work_dir(spark, "dated-star")), rows, "initial").star
+    out = work_dir(spark, "dated-star")
+    rows = _with_repaired_dates(movie_rows(spark, data_dir), f"{out}/dated_rows")
+    star = load_star(Warehouse(spark, f"{out}/warehouse"), rows, "initial").star
     return star["fact_movies"].join(star["dim_date"], "date_id", "left").select(
         "movie_id", "movie_name", "date_id", "release_label", "full_date", "release_year", "release_month", "quarter",
         "gross")
