@@ -118,7 +118,7 @@ def _read_export(spark, data_dir) -> tuple[DataFrame, str]:
 def raw_export_to_dashboards(spark, data_dir):
     """Raw export -> typed records -> star with repaired dates -> dashboard tables; returns the quarters' top lists."""
     records, out = _read_export(spark, data_dir)
-    rows = cleaning.with_repaired_dates(raw_fields.as_movie_rows(records))
+    rows = _with_repaired_dates(raw_fields.as_movie_rows(records), f"{out}/dated_rows")
     star = load_star(Warehouse(spark, f"{out}/warehouse"), rows, "initial").star
     reports.write_dashboards(star, f"{out}/dashboards")
     return spark.read.parquet(f"{out}/dashboards/top_grossing_by_quarter")

@@ -5,7 +5,7 @@ import pytest
 from marquee import jobs
 
 
-@pytest.mark.parametrize("job", ["load_dated_star"])
+@pytest.mark.parametrize("job", ["load_dated_star", "raw_export_to_dashboards"])
 def test_dates_are_repaired_before_the_load_reads_its_rows(spark, small_dir, monkeypatch, job):
     plans = []
     load = jobs.load_star
