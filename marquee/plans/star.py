@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -209,48 +209,50 @@ def build_star(rows: DataFrame, existing: Star | None = None, order_col: str = "
 
 # ---------------------------------------------------------------- validation
 
+def _per_table(columns: Mapping[str, DataFrame]) -> dict[str, Row]:
+    """For each table with rows: how many have a repeated ``value`` or none, the different values, the lowest and highest."""
+    tables = list(columns)
+    stacked = None
+    for n, t in enumerate(tables):
+        part = columns[t].select(F.lit(n).alias("tbl"), "value")
+        stacked = part if stacked is None else stacked.unionByName(part)
+    per_value = stacked.groupBy("tbl", "value").agg(F.count(F.lit(1)).alias("n"))
+    return {tables[r.tbl]: r for r in per_value.groupBy("tbl").agg(
+        F.sum(F.when(F.col("value").isNotNull() & (F.col("n") > 1), F.col("n")).otherwise(0)).alias("dups"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+        F.count("value").alias("different"), F.min("value").alias("low"), F.max("value").alias("high")).collect()}
+
+
 def check_star_constraints(star: Star) -> DataFrame:
     """One row per constraint with its number of violating rows (0 when met).
 
     Primary keys of all seven tables, unique and not-null dimension names,
-    and the eight fact foreign keys (a null foreign key is valid).  All key
-    and name checks come from one pass: the tables' ids and names are
-    stacked as (table, kind, value) and counted per value, so duplicates and
-    nulls of every column fall out of one grouped aggregation.  The foreign
-    keys take one pass over the facts with broadcast id lookups.
+    and the eight fact foreign keys (a null foreign key is valid).  Ids and
+    names are stacked as (table, value) and counted per value, so duplicates
+    and nulls of every column fall out of one grouped aggregation each.  The
+    foreign keys take one pass over the facts: where a dimension's ids have no
+    gaps, as loads leave them, a key is valid within their range; other
+    dimensions are joined.
     """
     keys = {t: STAR_SCHEMAS[t].fieldNames()[0] for t in STAR_TABLES}
-    names = {t: n for t, _, n, _ in TEXT_DIMENSIONS}
-    stacked = None
-    for t in STAR_TABLES:
-        values = [F.struct(F.lit("pk").alias("kind"), F.col(keys[t]).cast("string").alias("value"))]
-        if t in names:
-            values.append(F.struct(F.lit("name").alias("kind"), F.col(names[t]).alias("value")))
-        part = star[t].select(F.lit(t).alias("tbl"), F.explode(F.array(*values)).alias("v"))
-        stacked = part if stacked is None else stacked.unionByName(part)
-    per_value = (stacked.select("tbl", "v.kind", "v.value").groupBy("tbl", "kind", "value")
-                 .agg(F.count(F.lit(1)).alias("n")))
-    per_column = per_value.groupBy("tbl", "kind").agg(
-        F.sum(F.when(F.col("value").isNotNull() & (F.col("n") > 1), F.col("n")).otherwise(0)).alias("dups"),
-        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"))
-
+    ids_of = _per_table({t: star[t].select(F.col(keys[t]).alias("value")) for t in STAR_TABLES})
+    names_of = _per_table({t: star[t].select(F.col(n).alias("value")) for t, _, n, _ in TEXT_DIMENSIONS})
     rules = []
     for t in STAR_TABLES:
-        rules.append((f"{t}.{keys[t]}.pk", t, "pk", "pk"))
+        rules.append((f"{t}.{keys[t]}.pk", t, ids_of[t].dups + ids_of[t].nulls if t in ids_of else 0))
     for t, _, n, _ in TEXT_DIMENSIONS:
-        rules.append((f"{t}.{n}.unique", t, "name", "unique"))
-        rules.append((f"{t}.{n}.not_null", t, "name", "not_null"))
-    spark = star["fact_movies"].sparkSession
-    listed = spark.createDataFrame(rules, "constraint_name string, tbl string, kind string, rule string")
-    table_checks = listed.join(F.broadcast(per_column), ["tbl", "kind"], "left").select(
-        "constraint_name", F.col("tbl").alias("table_name"),
-        F.coalesce(F.when(F.col("rule") == "pk", F.col("dups") + F.col("nulls"))
-                   .when(F.col("rule") == "unique", F.col("dups"))
-                   .otherwise(F.col("nulls")), F.lit(0)).cast("bigint").alias("violations"))
+        rules.append((f"{t}.{n}.unique", t, names_of[t].dups if t in names_of else 0))
+        rules.append((f"{t}.{n}.not_null", t, names_of[t].nulls if t in names_of else 0))
+    table_checks = star["fact_movies"].sparkSession.createDataFrame(
+        rules, "constraint_name string, table_name string, violations bigint")
 
     fact = star["fact_movies"]
     checks = []
     for out, _, table in FACT_KEYS:
+        known = ids_of.get(table)
+        if known and known.low is not None and known.high - known.low + 1 == known.different:
+            checks.append(F.count_if(~F.col(out).between(known.low, known.high)).alias(out))
+            continue
         ids = (star[table].select(F.col(keys[table]).alias(f"__ref_{out}")).distinct()
                .withColumn(f"__hit_{out}", F.lit(True)))
         fact = fact.join(ids, fact[out] == ids[f"__ref_{out}"], "left")

@@ -29,6 +29,22 @@ def test_persons_and_dates_are_looked_up_apart_from_the_facts(spark, small_dir,
     assert not re.search(r"SortMergeJoin \[(director|writer|star|released)#", facts)
 
 
+def test_names_are_looked_up_apart_from_the_facts(spark, small_dir, large_dimensions):
+    wide = plan(star_denormalized(jobs.movie_star(spark, small_dir)))
+    assert not re.search(r"SortMergeJoin \[(director_id|writer_id|star_id|date_id)#", wide)
+
+
+def test_foreign_keys_need_no_join_without_gaps(spark, small_dir):
+    assert "Join" not in plan(check_star_constraints(jobs.movie_star(spark, small_dir)))
+
+
+def test_foreign_keys_into_gaps_are_found(spark, small_dir):
+    star = jobs.movie_star(spark, small_dir)
+    gap = Star({**star.tables, "dim_genre": star["dim_genre"].where("genre_id != 2")})
+    broken = {r.constraint_name: r.violations for r in check_star_constraints(gap).where("violations > 0").collect()}
+    assert broken == {"fact_movies.genre_id.fk": star["fact_movies"].where("genre_id = 2").count()}
+
+
 def test_merges_compare_ids(spark, small_dir):
     star = jobs.movie_star(spark, small_dir)
     revised = star["fact_movies"].where("movie_id <= 3").withColumn("votes", F.lit(7)).withColumn("feed_row", F.col("movie_id"))
