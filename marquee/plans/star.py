@@ -343,15 +343,20 @@ def top_grossing_movies(star: Star, k: int = 10) -> DataFrame:
 
 def star_denormalized(star: Star) -> DataFrame:
     """Every fact with all its dimension names; a missing key gives nulls."""
-    f = star["fact_movies"]
+    people = star["dim_person"].select(F.col("person_id").alias("match"), F.struct(
+        F.col("person_name").alias("text"), F.lit(None).cast("date").alias("day")).alias("take"))
+    dates = star["dim_date"].select(F.col("date_id").alias("match"), F.struct(
+        F.col("release_label").alias("text"), F.col("full_date").alias("day")).alias("take"))
+    found = lookup_many(star["fact_movies"], "movie_id", [
+        *[(f"{role}_id", "dim_person", role) for role in ("director", "writer", "star")], ("date_id", "dim_date", "date")],
+        {"dim_person": people, "dim_date": dates})
+    f = star["fact_movies"].join(found, "movie_id", "left")
     for table, key, name, _ in TEXT_DIMENSIONS[:4]:
         f = f.join(star[table].select(key, name), key, "left")
-    for role in ("director", "writer", "star"):
-        f = f.join(_people(star, f"{role}_id", role), f"{role}_id", "left")
-    f = f.join(star["dim_date"].select("date_id", "release_label", "full_date"), "date_id", "left")
     return f.select(
         "movie_id", "movie_name", "genre_name", "rating_code", "country_name", "company_name",
-        "director", "writer", "star", "release_label", "full_date",
+        *[F.col(f"{role}.text").alias(role) for role in ("director", "writer", "star")],
+        F.col("date.text").alias("release_label"), F.col("date.day").alias("full_date"),
         "score", "votes", "budget", "gross", "runtime",
     )
 
