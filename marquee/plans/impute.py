@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.plans.star import Star
+from marquee.session import written_copy
 
 
 def gross_features(star: Star) -> DataFrame:
@@ -56,7 +57,7 @@ def gross_model() -> Pipeline:
 
 def impute_missing_gross(star: Star) -> DataFrame:
     """Every fact with its gross, the model's estimate, and the filled value."""
-    feats = gross_features(star)
+    feats = written_copy(gross_features(star), "gross-features")  # fitting reads them several times
     model = gross_model().fit(feats.where(F.col("label").isNotNull()))
     scored = model.transform(feats)
     estimate = F.round(F.expm1("prediction")).cast("bigint")

@@ -52,3 +52,7 @@ def test_merges_compare_ids(spark, small_dir):
     assert "person_name" not in plan(merged)
     assert merged.count() == star["fact_movies"].count()
     assert {r.votes for r in merged.where("movie_id <= 3").collect()} == {7}
+
+
+def test_fitted_features_are_computed_once(spark, small_dir):
+    assert "Join" not in plan(impute_missing_gross(jobs.movie_star(spark, small_dir)))
