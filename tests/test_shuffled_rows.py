@@ -56,3 +56,12 @@ def test_merges_compare_ids(spark, small_dir):
 
 def test_fitted_features_are_computed_once(spark, small_dir):
     assert "Join" not in plan(impute_missing_gross(jobs.movie_star(spark, small_dir)))
+
+
+def test_a_name_without_id_is_no_missing_name(spark):
+    # A made-up movie without director.
+    row = [(1, "The Lantern", "May 1, 2001", None)]
+    star = build_star(spark.createDataFrame(row, "src_row long, movie_name string, release_date string, director string"))
+    keys = "name string, director string, released string"
+    assert incremental._with_key(star, spark.createDataFrame([("The Lantern", "Nobody Known", "May 1, 2001")], keys)).count() == 0
+    assert incremental._with_key(star, spark.createDataFrame([("The Lantern", None, "May 1, 2001")], keys)).count() == 1
