@@ -104,7 +104,8 @@ class Aligner:
     def _align(self, text: bytes, ids_a: bytes, ids_b: bytes) -> tuple:
         a, b = np.frombuffer(ids_a, "<u4"), np.frombuffer(ids_b, "<u4")
         cuts_a, cuts_b = self._anchors(a, b)
-        found = [self._window(ids_a[i:j], ids_b[k:m])
+        known = self.windows.get
+        found = [known(ids := (ids_a[i:j], ids_b[k:m])) or self._window(*ids)
                  for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
         if None in found or b"".join([w[3] for w in found]) != text:
             return NOTHING
@@ -139,18 +140,25 @@ class Aligner:
         spelt = self.a.spell(a)
         if self.b.spell(b) != spelt:
             return None
-        ends_b = list(accumulate([self.b.sizes[i] for i in b]))
+        sizes_a, sizes_b = self.a.sizes, self.b.sizes
+        ends_b = list(accumulate([sizes_b[i] for i in b]))
         groups, links = [], array("q")
         end = j = from_a = from_b = 0
         for i, token in enumerate(a):
-            end += self.a.sizes[token]
+            end += sizes_a[token]
             first = j
             while ends_b[j] < end:
                 j += 1
-            links.extend([token * PAIR + other for other in b[first:j + 1]])
+            if first == j:  # most tokens have one partner
+                links.append(token * PAIR + b[j])
+            else:
+                links.extend([token * PAIR + other for other in b[first:j + 1]])
             if ends_b[j] == end:
                 j += 1
-                groups.append(f"{','.join(map(str, a[from_a:i + 1]))}|{','.join(map(str, b[from_b:j]))}")
+                if from_a == i and from_b + 1 == j:
+                    groups.append(f"{token}|{b[from_b]}")
+                else:
+                    groups.append(f"{','.join(map(str, a[from_a:i + 1]))}|{','.join(map(str, b[from_b:j]))}")
                 from_a, from_b = i + 1, j
         return ";".join(groups), len(groups), links.tobytes(), spelt
 
