@@ -23,6 +23,13 @@ def microseconds(time: Column) -> Column:
     return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), time) * 1_000_000).cast("bigint")
 
 
+def _digest(version: str) -> Column:
+    """A version's values in 16 bytes, the same for equal values: as JSON, which names them, with -0.0 as 0.0."""
+    values = [(F.col(f"{version}.{c}") + F.lit(0.0) if c == "score" else F.col(f"{version}.{c}")).alias(c)
+              for c in VERSION_COLUMNS]
+    return F.unhex(F.md5(F.to_json(F.struct(*values))))
+
+
 def fact_history(rows: DataFrame, feed: DataFrame) -> DataFrame:
     """One row per movie and period in which its values stayed the same.
 
@@ -44,8 +51,9 @@ def fact_history(rows: DataFrame, feed: DataFrame) -> DataFrame:
                  .select(*NATURAL_KEY, microseconds(F.col("updated_at")).alias("at"),
                          F.col("updated_at").alias("valid_from"), "v"))
     versions = catalogue.unionByName(revisions).checkpoint()
-    compared = with_neighbour(versions, NATURAL_KEY, "at", {"before": "v"})
-    changes = compared.where(F.col("before").isNull() | ~F.col("v").eqNullSafe(F.col("before"))).drop("before").checkpoint()
+    # Digests are compared, so that a version is not shuffled again for its successor.
+    compared = with_neighbour(versions.withColumn("digest", _digest("v")), NATURAL_KEY, "at", {"before": "digest"})
+    changes = compared.where(F.col("before").isNull() | (F.col("digest") != F.col("before"))).drop("before", "digest").checkpoint()
     closed = with_neighbour(changes, NATURAL_KEY, "at", {"valid_to": "valid_from"}, after=True)
     name, director, label = [F.nullif(F.col(c), F.lit("")) for c in NATURAL_KEY]
     return closed.select(name.alias("movie_name"), director.alias("director"), label.alias("release_label"), "valid_from",

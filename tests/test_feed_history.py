@@ -153,3 +153,14 @@ def test_batch_numbers_of_any_length_are_runs_of_their_own(spark, tmp_path):
     facts = incremental.append_feed_batches(wh, both)["fact_movies"].orderBy("movie_id").collect()
     assert [f.movie_name for f in facts] == ["Dawn", "Part 999999", "Part 1000000", "Part 1000001", "early", "late"]
     assert wh.committed_runs()[-2:] == ["batch-999998", "batch-1000002"]
+
+
+def test_versions_are_told_apart_by_digests(spark):
+    columns = ", ".join(f"{c} {'double' if c == 'score' else 'string'}" for c in history.VERSION_COLUMNS)
+    blank = [None] * len(history.VERSION_COLUMNS)
+    at = history.VERSION_COLUMNS.index("score")
+    texts = [["a", *blank[1:]], [None, "a", *blank[2:]], blank]  # the same text in another column is another version
+    zeros = [[*blank[:at], z, *blank[at + 1:]] for z in (0.0, -0.0)]
+    rows = spark.createDataFrame([(v,) for v in map(tuple, texts + zeros)], f"v struct<{columns.replace(' ', ':').replace(',:', ',')}>")
+    digests = [bytes(r[0]) for r in rows.select(history._digest("v")).collect()]
+    assert len(set(digests[:4])) == 4 and digests[3] == digests[4] and len(digests[0]) == 16
