@@ -2,7 +2,7 @@
 
 A label parses when it matches one of five layouts as a whole, tried in
 order; the first that yields a real calendar date wins.  Parsing is built
-from regular expressions and ``try_to_date`` so it never throws and runs in
+from regular expressions and ``try_cast`` so it never throws and runs in
 generated code.
 """
 
@@ -34,51 +34,42 @@ DATE_LAYOUTS = (
     "M/D/YYYY",
 )
 
-_NAMED = r"^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})$"
-_ISO = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-_DAY_MON_YEAR = r"^([0-9]{1,2})-([A-Za-z]+)-([0-9]{4})$"
-_SLASHED = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+_SPACE = WHITESPACE_CLASS + "+"
+_YEAR = "(?!0000)([0-9]{4})"
+_NAMED = rf"^([A-Za-z]+){_SPACE}([0-9]{{1,2}}),{_SPACE}{_YEAR}\z"
+_ISO = rf"^{_YEAR}-([0-9]{{1,2}})-([0-9]{{1,2}})\z"
+_DAY_MON_YEAR = rf"^([0-9]{{1,2}})-([A-Za-z]+)-{_YEAR}\z"
+_SLASHED = rf"^([0-9]{{1,2}})/([0-9]{{1,2}})/{_YEAR}\z"
 
 
-def _month_map(names) -> Column:
-    return F.create_map(*chain.from_iterable((F.lit(n), F.lit(i + 1)) for i, n in enumerate(names)))
-
-
-def _group(s: Column, pattern: str, idx: int) -> Column:
-    g = F.regexp_extract(s, pattern, idx)
-    return F.when(g != "", g)
+def _month(name: Column, *names) -> Column:
+    """The number of a month by its name in any letter case, null for other words."""
+    numbers = {n: str(i + 1) for months in names for i, n in enumerate(months)}
+    return F.try_element_at(F.create_map(*[F.lit(x) for x in chain.from_iterable(numbers.items())]), F.lower(name))
 
 
 def _make(year: Column, month: Column, day: Column) -> Column:
-    y, m, d = year.cast("int"), month.cast("int"), day.cast("int")
-    text = F.format_string("%04d-%02d-%02d", y, m, d)
-    return F.when(y >= 1, F.try_to_date(text, "yyyy-MM-dd"))
+    return F.concat(year, F.lit("-"), month, F.lit("-"), day).try_cast("date")
 
 
 def parse_date(c) -> Column:
-    """Parse a release label into a DATE, or null when no layout matches."""
-    return _parse_single_spaced(_single_spaced(_col(c)))
-
-
-def _single_spaced(c: Column) -> Column:
-    return F.regexp_replace(c, WHITESPACE_CLASS + "+", " ")
-
-
-def _parse_single_spaced(s: Column) -> Column:
-    full = _month_map(MONTH_NAMES)
-    abbr = _month_map(MONTH_ABBREVIATIONS)
-    name = F.lower(_group(s, _NAMED, 1))
-    named_day, named_year = _group(s, _NAMED, 2), _group(s, _NAMED, 3)
-    by_full_name = _make(named_year, F.try_element_at(full, name), named_day)
-    by_abbreviation = _make(named_year, F.try_element_at(abbr, name), named_day)
-    iso = _make(_group(s, _ISO, 1), _group(s, _ISO, 2), _group(s, _ISO, 3))
-    dmy = _make(
-        _group(s, _DAY_MON_YEAR, 3),
-        F.try_element_at(abbr, F.lower(_group(s, _DAY_MON_YEAR, 2))),
-        _group(s, _DAY_MON_YEAR, 1),
+    """Parse a release label into a DATE, or null when no layout matches.
+
+    A label has the form of one layout at most, so only that one takes it apart.
+    """
+    s = _col(c)
+
+    def part(pattern: str, idx: int) -> Column:
+        return F.regexp_extract(s, pattern, idx)
+
+    return (
+        F.when(s.rlike(_NAMED), _make(
+            part(_NAMED, 3), _month(part(_NAMED, 1), MONTH_NAMES, MONTH_ABBREVIATIONS), part(_NAMED, 2)))
+        .when(s.rlike(_ISO), _make(part(_ISO, 1), part(_ISO, 2), part(_ISO, 3)))
+        .when(s.rlike(_DAY_MON_YEAR), _make(
+            part(_DAY_MON_YEAR, 3), _month(part(_DAY_MON_YEAR, 2), MONTH_ABBREVIATIONS), part(_DAY_MON_YEAR, 1)))
+        .when(s.rlike(_SLASHED), _make(part(_SLASHED, 3), part(_SLASHED, 1), part(_SLASHED, 2)))
     )
-    slashed = _make(_group(s, _SLASHED, 3), _group(s, _SLASHED, 1), _group(s, _SLASHED, 2))
-    return F.coalesce(by_full_name, by_abbreviation, iso, dmy, slashed)
 
 
 def date_parts(date_col) -> dict[str, Column]:
@@ -107,9 +98,7 @@ def repair_release_label(label, release_year) -> Column:
     def first_parsed(*candidates: Column) -> Column:
         # One parse expression applied to each candidate keeps the generated
         # code small; nulls (no year to append) simply fail to parse.
-        spaced = F.transform(F.array(*candidates), lambda x: F.struct(x.alias("label"), _single_spaced(x).alias("spaced")))
-        parsed = F.transform(spaced, lambda x: F.struct(x["label"].alias("label"),
-                                                        _parse_single_spaced(x["spaced"]).alias("date")))
+        parsed = F.transform(F.array(*candidates), lambda x: F.struct(x.alias("label"), parse_date(x).alias("date")))
         return F.get(F.filter(parsed, lambda p: p["date"].isNotNull()), 0)
 
     # Most labels parse as they are: the others are only tried after them.

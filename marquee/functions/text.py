@@ -27,8 +27,14 @@ def _col(c) -> Column:
 
 
 def trim_whitespace(c) -> Column:
-    """Remove leading and trailing white space (the full Unicode set)."""
-    return F.btrim(_col(c), F.lit(WHITESPACE))
+    """Remove leading and trailing white space (the full Unicode set).
+
+    Searching that set is slow, so texts that begin and end with a visible
+    ASCII character are taken as they are.
+    """
+    text = _col(c)
+    visible = [F.substring(text, at, 1).between("!", "~") for at in (1, -1)]
+    return F.when(visible[0] & visible[1], text).otherwise(F.btrim(text, F.lit(WHITESPACE)))
 
 
 def clean_text(c) -> Column:
@@ -38,7 +44,8 @@ def clean_text(c) -> Column:
     through unchanged.
     """
     t = trim_whitespace(c)
-    return F.when(~F.lower(t).isin(*MISSING_TOKENS), t)
+    long = F.length(t) > max(map(len, MISSING_TOKENS))
+    return F.when(long | ~F.lower(t).isin(*MISSING_TOKENS), t)
 
 
 def strip_enclosing_chars(c) -> Column:

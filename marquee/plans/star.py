@@ -117,7 +117,8 @@ def parse_measures(df: DataFrame) -> DataFrame:
     compiles).
     """
     texts = {f"__t_{c}": (F.regexp_replace(c, ",", "") if kind != "float" else F.col(c)) for c, kind in _MEASURES}
-    df = df.withColumns({n: trim_whitespace(e) for n, e in texts.items()})
+    df = df.withColumns(texts)
+    df = df.withColumns({n: trim_whitespace(n) for n in texts})
     df = df.withColumns({f"__v_{c}": F.when(F.col(f"__t_{c}").rlike(DECIMAL_NUMERAL),
                                             F.regexp_replace(f"__t_{c}", "_", "").try_cast("double"))
                          for c, _ in _MEASURES})

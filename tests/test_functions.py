@@ -83,3 +83,10 @@ def test_flat_integer_rounds_half_even(spark, text, expected):
 
 def test_flat_float(spark):
     assert one_column(spark, [" 6.5 ", "1_0", "1e400"], flat_float) == [6.5, None, None]
+
+
+def test_a_label_is_taken_apart_by_its_own_layout_only(spark):
+    rows = spark.createDataFrame([("May 5, 2001",), ("5-May-2001",), ("May\t31, 2001",), ("February 29, 1900",), ("1/1/0000",)],
+                                 "label string").select(parse_date("label").alias("d"))
+    assert [str(r.d) for r in rows.collect()] == ["2001-05-05", "2001-05-05", "2001-05-31", "None", "None"]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract") <= 12
