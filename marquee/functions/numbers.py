@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marquee.functions.text import _col, trim_whitespace
+from marquee.functions.text import WHITESPACE, _col, trim_whitespace
 
 _DIGITS = "[0-9]+(?:_[0-9]+)*"
 # Decimal numeral: optional sign, digits with an optional point, optional
@@ -40,11 +40,15 @@ def _finite(x: Column) -> Column:
     return F.when(F.abs(x) < F.lit(_INF), x)
 
 
+def _decimal(c) -> Column:
+    """The value of a decimal numeral after trimming, infinite when too large, else null."""
+    t = F.btrim(_col(c), F.lit(WHITESPACE))
+    return F.when(t.rlike(DECIMAL_NUMERAL), F.regexp_replace(t, "_", "").try_cast("double"))
+
+
 def to_float(c) -> Column:
     """Lenient float: a finite decimal numeral after trimming, else null."""
-    t = trim_whitespace(c)
-    value = F.regexp_replace(t, "_", "").try_cast("double")
-    return _finite(F.when(t.rlike(DECIMAL_NUMERAL), value))
+    return _finite(_decimal(c))
 
 
 def to_int(c) -> Column:
@@ -60,7 +64,7 @@ def to_int(c) -> Column:
 
 def to_int32(c) -> Column:
     """``to_int`` restricted to the INT range."""
-    return to_int(c).try_cast("int")
+    return _decimal(F.regexp_replace(_col(c), ",", "")).try_cast("int")
 
 
 def is_integer_literal(c) -> Column:

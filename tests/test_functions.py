@@ -90,3 +90,9 @@ def test_a_label_is_taken_apart_by_its_own_layout_only(spark):
                                  "label string").select(parse_date("label").alias("d"))
     assert [str(r.d) for r in rows.collect()] == ["2001-05-05", "2001-05-05", "2001-05-31", "None", "None"]
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract") <= 12
+
+
+def test_a_numeral_is_parsed_once(spark):
+    rows = spark.createDataFrame([("2,147,483,647.9",), ("2147483648",), ("1e400",), ("x",)], "v string").select(to_int32("v").alias("n"))
+    assert [r.n for r in rows.collect()] == [2147483647, None, None, None]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
