@@ -65,3 +65,7 @@ def test_a_name_without_id_is_no_missing_name(spark):
     keys = "name string, director string, released string"
     assert incremental._with_key(star, spark.createDataFrame([("The Lantern", "Nobody Known", "May 1, 2001")], keys)).count() == 0
     assert incremental._with_key(star, spark.createDataFrame([("The Lantern", None, "May 1, 2001")], keys)).count() == 1
+
+
+def test_copies_are_stored_compactly(spark):
+    assert all(".zstd." in f for f in written_copy(spark.range(10), "numbers").inputFiles())
