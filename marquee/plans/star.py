@@ -344,25 +344,32 @@ def top_grossing_movies(star: Star, k: int = 10) -> DataFrame:
 
 def star_denormalized(star: Star) -> DataFrame:
     """Every fact with all its dimension names; a missing key gives nulls."""
-    people = star["dim_person"].select(F.col("person_id").alias("match"), F.struct(
-        F.col("person_name").alias("text"), F.lit(None).cast("date").alias("day")).alias("take"))
-    dates = star["dim_date"].select(F.col("date_id").alias("match"), F.struct(
-        F.col("release_label").alias("text"), F.col("full_date").alias("day")).alias("take"))
+    return with_member_names(star, dated=True)
+
+
+def with_member_names(star: Star, dated: bool = False) -> DataFrame:
+    """Every fact with all its dimension names; ``dated`` adds its full_date, which makes the lookup wider."""
+    people = star["dim_person"].select(F.col("person_id").alias("match"), F.col("person_name").alias("text"),
+                                       F.lit(None).cast("date").alias("day"))
+    dates = star["dim_date"].select(F.col("date_id").alias("match"), F.col("release_label").alias("text"),
+                                    F.col("full_date").alias("day"))
+    take = F.struct("text", "day") if dated else F.col("text")
     found = lookup_many(star["fact_movies"], "movie_id", [
         *[(f"{role}_id", "dim_person", role) for role in ("director", "writer", "star")], ("date_id", "dim_date", "date")],
-        {"dim_person": people, "dim_date": dates})
+        {t: members.select("match", take.alias("take")) for t, members in (("dim_person", people), ("dim_date", dates))})
     f = star["fact_movies"].join(found, "movie_id", "left")
     for table, key, name, _ in TEXT_DIMENSIONS[:4]:
         f = f.join(star[table].select(key, name), key, "left")
+    text = {c: F.col(f"{c}.text" if dated else c) for c in ("director", "writer", "star", "date")}
     return f.select(
         "movie_id", "movie_name", "genre_name", "rating_code", "country_name", "company_name",
-        *[F.col(f"{role}.text").alias(role) for role in ("director", "writer", "star")],
-        F.col("date.text").alias("release_label"), F.col("date.day").alias("full_date"),
+        *[text[role].alias(role) for role in ("director", "writer", "star")],
+        text["date"].alias("release_label"), *([F.col("date.day").alias("full_date")] if dated else []),
         "score", "votes", "budget", "gross", "runtime",
     )
 
 
 def named_facts(star: Star) -> DataFrame:
     """Every fact with the names of its dimension members in place of their ids."""
-    return star_denormalized(star).drop("full_date").withColumnsRenamed({
+    return with_member_names(star).withColumnsRenamed({
         "genre_name": "genre", "rating_code": "rating", "country_name": "country", "company_name": "company"})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marquee import jobs
 from marquee.plans import incremental
 from marquee.plans.impute import impute_missing_gross
-from marquee.plans.star import Star, build_star, check_star_constraints, star_denormalized
+from marquee.plans.star import Star, build_star, check_star_constraints, named_facts, star_denormalized
 from marquee.session import written_copy
 
 
@@ -67,5 +67,11 @@ def test_a_name_without_id_is_no_missing_name(spark):
     assert incremental._with_key(star, spark.createDataFrame([("The Lantern", None, "May 1, 2001")], keys)).count() == 1
 
 
+def test_names_are_looked_up_without_dates(spark, small_dir):
+    star = jobs.movie_star(spark, small_dir)
+    assert "full_date" in plan(star_denormalized(star))
+    assert "full_date" not in plan(named_facts(star))
+
+
 def test_copies_are_stored_compactly(spark):
     assert all(".zstd." in f for f in written_copy(spark.range(10), "numbers").inputFiles())
