@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.plans.schema import DIMENSION_TABLES
-from marquee.plans.star import Star, star_denormalized
+from marquee.plans.star import Star, with_member_names
 
 _TEXTS = ("movie_name", "genre_name", "rating_code", "country_name", "company_name", "director", "writer", "star",
           "release_label")
@@ -36,7 +36,7 @@ def version_diff(old: Star, new: Star) -> DataFrame:
 
     def named(star: Star, side: str) -> DataFrame:
         facts = found.where(F.col(side).isNotNull()).select(f"{side}.*")
-        wide = star_denormalized(Star({**{t: star[t] for t in DIMENSION_TABLES}, "fact_movies": facts}))
+        wide = with_member_names(Star({**{t: star[t] for t in DIMENSION_TABLES}, "fact_movies": facts}))
         return wide.select("movie_id", F.struct(*_TEXTS, *_NUMBERS).alias(side))
 
     both = named(old, "old").join(named(new, "new"), "movie_id", "full_outer")
