@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from marquee.plans.history import VERSION_COLUMNS
-from marquee.plans.incremental import NATURAL_KEY, upsert_feed
-from marquee.plans.star import Star, clean_loader_rows, parse_measures, star_denormalized
+from marquee.plans.incremental import NATURAL_KEY, facts_with_key, upsert_feed
+from marquee.plans.star import Star, clean_loader_rows, parse_measures, with_member_names
+from marquee.session import written_copy
 from marquee.sources.warehouse import Warehouse
 
 AUDIT_TABLE = "feed_upsert_audit"
@@ -25,9 +26,13 @@ def feed_effects(star: Star, feed: DataFrame) -> DataFrame:
     yet.  After each batch a movie has the values of its latest revision so far,
     so one running maximum per movie, over at most one row per batch, replays
     the whole feed; only a movie's first batch is compared with the facts.
+    Only facts that the feed is about look up their members.
     """
+    cleaned = clean_loader_rows(feed, "feed_row", keep=("batch_no", "updated_at"))
+    facts = written_copy(facts_with_key(star, cleaned.select(*NATURAL_KEY).distinct()), "touched-facts")
+    touched = Star({**star.tables, "fact_movies": facts})
     key = [F.coalesce(c, F.lit("")).alias(c) for c in NATURAL_KEY]  # cleaned text is never empty
-    revisions = parse_measures(clean_loader_rows(feed, "feed_row", keep=("batch_no", "updated_at")))
+    revisions = parse_measures(cleaned)
     latest = F.max(F.struct("updated_at", "batch_no", "feed_row", F.struct(*VERSION_COLUMNS).alias("v")))
     so_far = Window.partitionBy(*NATURAL_KEY).orderBy("batch_no")
     steps = (revisions.groupBy(*key, "batch_no").agg(latest.alias("latest"))
@@ -36,7 +41,7 @@ def feed_effects(star: Star, feed: DataFrame) -> DataFrame:
              .select(*NATURAL_KEY, "batch_no", "v", "before", "step"))
     first = steps.where("step = 1").select(*NATURAL_KEY, "v")
 
-    wide = star_denormalized(star)
+    wide = with_member_names(touched)
     facts = wide.select(*[F.coalesce(wide[c], F.lit("")).alias(k) for c, k in
                           zip(("movie_name", "director", "release_label"), NATURAL_KEY)],
                         F.struct(*[F.col(c).alias(v) for c, v in zip(_FACT_COLUMNS, VERSION_COLUMNS)]).alias("fact"))

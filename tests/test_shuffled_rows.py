@@ -73,5 +73,14 @@ def test_names_are_looked_up_without_dates(spark, small_dir):
     assert "full_date" not in plan(named_facts(star))
 
 
+def test_facts_with_a_key_come_whole(spark):
+    # Made-up movies.
+    rows = [(1, "The Lantern", "May 1, 2001", None, "7"), (2, "The Harbour", "May 1, 2001", None, "8")]
+    star = build_star(spark.createDataFrame(
+        rows, "src_row long, movie_name string, release_date string, director string, votes string"))
+    keys = spark.createDataFrame([("The Harbour", None, "May 1, 2001")], "name string, director string, released string")
+    assert [(r.movie_id, r.votes) for r in incremental.facts_with_key(star, keys).collect()] == [(2, 8)]
+
+
 def test_copies_are_stored_compactly(spark):
     assert all(".zstd." in f for f in written_copy(spark.range(10), "numbers").inputFiles())
